@@ -69,50 +69,111 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None, with_type:
     return out.orderBy("_pos").select(*keep, "n", "mean", "stddev", "min", "max")
 
 
-def _pearson(a: str, b: str) -> tuple[Column, Column]:
-    x, y = F.col(a).cast("double"), F.col(b).cast("double")
-    n = F.regr_count(y, x)
-    sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-    defined = (n >= 2) & (sxx > 0) & (syy > 0)
-    if a == b:
-        r = F.when(defined, F.lit(1.0))
-    else:
-        r = F.when(defined, sxy / F.sqrt(sxx * syy))
-    return n, r
+_MOMENTS = "i int, j int, n bigint, mean_a double, mean_b double, m2_a double, m2_b double, c double"
+
+
+def _pairwise_moments(k: int):
+    """Per-partition pairwise co-moments of k columns, over rows where both are non-null.
+
+    Each Arrow batch is reduced with matrix products on values shifted by the
+    batch mean (for precision), and batches are combined with the parallel
+    (Chan) update, so a partition yields k*k rows however many rows it holds.
+    """
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        acc = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64, na_value=np.nan)
+            if x.shape[0] == 0:
+                continue
+            present = ~np.isnan(x)
+            m = present.astype(np.float64)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                shift = np.where(present.any(axis=0), np.nanmean(np.where(present, x, np.nan), axis=0), 0.0)
+            y = np.where(present, x - shift, 0.0)
+            n = m.T @ m
+            sa = y.T @ m
+            sb = sa.T
+            qa = (y * y).T @ m
+            pab = y.T @ y
+            with np.errstate(invalid="ignore", divide="ignore"):
+                ma = np.where(n > 0, sa / n, 0.0)
+                mb = np.where(n > 0, sb / n, 0.0)
+            m2a = qa - sa * ma
+            m2b = qa.T - sb * mb
+            cab = pab - sa * mb
+            cur = (n, ma + shift[:, None], mb + shift[None, :], m2a, m2b, cab)
+            if acc is None:
+                acc = cur
+                continue
+            n1, a1, b1, m2a1, m2b1, c1 = acc
+            n2, a2, b2, m2a2, m2b2, c2 = cur
+            tot = n1 + n2
+            with np.errstate(invalid="ignore", divide="ignore"):
+                w = np.where(tot > 0, n1 * n2 / tot, 0.0)
+                da, db = a2 - a1, b2 - b1
+                a = np.where(tot > 0, a1 + da * np.where(tot > 0, n2 / tot, 0.0), 0.0)
+                b = np.where(tot > 0, b1 + db * np.where(tot > 0, n2 / tot, 0.0), 0.0)
+            acc = (tot, a, b, m2a1 + m2a2 + da * da * w, m2b1 + m2b2 + db * db * w, c1 + c2 + da * db * w)
+        if acc is None:
+            return
+        n, a, b, m2a, m2b, c = acc
+        ii, jj = np.nonzero(n > 0)
+        yield pd.DataFrame({
+            "i": ii.astype("int32"), "j": jj.astype("int32"), "n": n[ii, jj].astype("int64"),
+            "mean_a": a[ii, jj], "mean_b": b[ii, jj], "m2_a": m2a[ii, jj], "m2_b": m2b[ii, jj], "c": c[ii, jj],
+        })
+
+    return run
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered column pair, over rows where both are non-null.
 
-    Each unordered pair is aggregated once (``regr_*`` aggregates skip rows
-    with a null in either column) and mirrored; r is null when fewer than two
+    One scan: every partition reduces its rows to k*k co-moments (see
+    :func:`_pairwise_moments`), and the per-partition moments - a table of
+    partitions x k^2 rows, independent of the row count - are merged exactly
+    with grouped sums around the global means.  r is null when fewer than two
     rows pair up or either column is constant over them.
     """
     cols = list(cols)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            n, r = _pearson(a, b)
-            k = len(pairs)
-            aggs += [n.alias(f"n{k}"), r.alias(f"r{k}")]
-            pairs.append((i, a, b))
-    wide = df.agg(*aggs)
-    index = {c: i for i, c in enumerate(cols)}
-    structs = []
-    for k, (_, a, b) in enumerate(pairs):
-        for x, y in ((a, b), (b, a)) if a != b else ((a, b),):
-            structs.append(
-                F.struct(
-                    F.lit(index[x]).alias("_i"),
-                    F.lit(index[y]).alias("_j"),
-                    F.lit(x).alias("col_a"),
-                    F.lit(y).alias("col_b"),
-                    F.col(f"n{k}").cast("bigint").alias("n_pairs"),
-                    F.col(f"r{k}").alias("r"),
-                )
-            )
-    return wide.select(F.inline(F.array(*structs))).orderBy("_i", "_j").drop("_i", "_j")
+    spark = df.sparkSession
+    parts = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).mapInPandas(
+        _pairwise_moments(len(cols)), _MOMENTS
+    )
+    pair = Window.partitionBy("i", "j")
+    total = F.sum("n").over(pair)
+    centred = (
+        parts.withColumn("_ga", F.sum(F.col("n") * F.col("mean_a")).over(pair) / total)
+        .withColumn("_gb", F.sum(F.col("n") * F.col("mean_b")).over(pair) / total)
+        .withColumn("_da", F.col("mean_a") - F.col("_ga"))
+        .withColumn("_db", F.col("mean_b") - F.col("_gb"))
+    )
+    merged = centred.groupBy("i", "j").agg(
+        F.sum("n").alias("n_pairs"),
+        F.sum(F.col("m2_a") + F.col("n") * F.col("_da") * F.col("_da")).alias("_sxx"),
+        F.sum(F.col("m2_b") + F.col("n") * F.col("_db") * F.col("_db")).alias("_syy"),
+        F.sum(F.col("c") + F.col("n") * F.col("_da") * F.col("_db")).alias("_sxy"),
+    )
+    grid = spark.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
+        "i int, j int, col_a string, col_b string",
+    )
+    defined = (F.col("n_pairs") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
+    r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        defined, F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))
+    )
+    # Both sides hold at most k^2 rows.
+    return (
+        grid.join(F.broadcast(merged), ["i", "j"], "left")
+        .select("i", "j", "col_a", "col_b", F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs"),
+                r.alias("r"))
+        .orderBy("i", "j")
+        .drop("i", "j")
+    )
 
 
 def prune_correlated(corr: DataFrame, cols: Sequence[str], threshold: float = 0.95) -> DataFrame:
