@@ -65,7 +65,8 @@ def flower_costs_fixed_centres(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def fit(spark: SparkSession, tables_dir: str, seed: int = SEED):
-    pts = points(spark, tables_dir).persist()
+    """Points spread over the cluster and cached for the Lloyd passes, the start and the fitted centres."""
+    pts = points(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism).persist()
     start = clustering.seeded_start(pts, K, seed, "line_no")
     centres, _ = clustering.fit_kmeans(pts, start, MAX_ITER)
     return pts, start, centres

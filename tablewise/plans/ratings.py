@@ -111,7 +111,8 @@ def rating_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per rating value (null its own group) with the share of all rows."""
     rows = profile_ratings(spark, tables_dir)
     counts = rows.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
+    total = rows.agg(F.count(F.lit(1))).collect()[0][0]
+    return counts.withColumn("share", F.col("n") / F.lit(float(total)))
 
 
 # ---------------------------------------------------------------------------
@@ -133,8 +134,11 @@ class Fitted:
 
 
 def fit_rating_model(rows: DataFrame, out_dir: str | None = None) -> Fitted:
-    """Fit the factor model on the train rows; with ``out_dir`` the factors are saved there."""
-    rows = rows.persist()
+    """Fit the factor model on the train rows; with ``out_dir`` the factors are saved there.
+
+    The rated rows are not cached: each later use is a pruned Parquet scan
+    plus a hash, cheaper at scale than holding most of the feed in memory.
+    """
     model = factors.fit_factors(
         rows.where(F.col("split") == "train"), "user_id", "profile_id", "rating",
         rank=RANK, max_iter=ITERATIONS, reg=REG, seed=ALS_SEED,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import metrics, profile, regression, sampling, trees
@@ -273,7 +273,8 @@ def wine_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Rows equal in sample_id are copies, so (sample_id, quality) groups are distinct rows.
     per_id = df.groupBy("quality", "sample_id").agg(F.count(F.lit(1)).alias("_c"))
     per_q = per_id.groupBy("quality").agg(F.sum("_c").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
-    return per_q.withColumn("share", F.col("n_distinct") / F.sum("n_distinct").over(Window.partitionBy()))
+    total = per_id.agg(F.count(F.lit(1))).collect()[0][0]
+    return per_q.withColumn("share", F.col("n_distinct") / F.lit(float(total)))
 
 
 def wine_duplicate_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,9 +14,12 @@ def batch_path(out_dir: str, table: str, batch_id: int) -> str:
     return f"{out_dir}/{table}/batch_id={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write (or, on replay, rewrite) one micro-batch's rows of ``table``."""
-    df.write.mode("overwrite").parquet(batch_path(out_dir, table, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_path(out_dir, table, batch_id))
 
 
 def read_batches(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:

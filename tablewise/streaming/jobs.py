@@ -62,7 +62,7 @@ def utc_day(ts: str):
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
-_DAY_USER = "day date, user_id bigint, n bigint, s double, c bigint"
+_DAY_USER = "day date, user_id bigint, n bigint, s double, c bigint, day_key string"
 
 
 def _daily(day_user: DataFrame) -> DataFrame:
@@ -90,13 +90,15 @@ def ratings_daily_stream_counts(spark: SparkSession, source: str, out_dir: str |
         rows = batch.where(F.col("rated_at").isNotNull()).withColumn("day", utc_day("rated_at"))
         partial = rows.groupBy("day", "user_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.count("rating").alias("c")
-        )
-        write_batch(partial, out, "day_user", batch_id)
-        touched = [r["day"] for r in partial.select("day").distinct().collect()]
+        ).withColumn("day_key", F.date_format("day", "yyyy-MM-dd"))
+        write_batch(partial, out, "day_user", batch_id, partition_by="day_key")
+        # Days are bounded by the calendar, so the touched list is small.
+        touched = [r["day_key"] for r in partial.select("day_key").distinct().collect()]
         if touched:
-            everything = read_batches(spark, out, "day_user", _DAY_USER).where(F.col("day").isin(touched))
+            # Partition pruning: only the touched days' partials are read.
+            affected = read_batches(spark, out, "day_user", _DAY_USER).where(F.col("day_key").isin(touched))
             (
-                _daily(everything).withColumn("day_key", F.date_format("day", "yyyy-MM-dd"))
+                _daily(affected).withColumn("day_key", F.date_format("day", "yyyy-MM-dd"))
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("day_key").parquet(f"{out}/daily")
             )
