@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Outer white space: space, tab, carriage return and line feed at either end.
-_STRIP = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# Outer white space: space, tab, carriage return and line feed.
+OUTER_SPACE = " \t\r\n"
 
 
 def strip_outer(c: Column | str) -> Column:
-    """Remove spaces, tabs, carriage returns and line feeds from both ends."""
+    """Remove spaces, tabs, carriage returns and line feeds from both ends (no regex)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _STRIP, "")
+    return F.btrim(col, F.lit(OUTER_SPACE))
 
 
 def to_int64(field: Column) -> Column:

@@ -179,9 +179,14 @@ class ChurnModels:
     balanced_train: DataFrame | None
 
 
-def prepared_main(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled main-batch rows with their train/test split."""
-    examples = labeled_examples(_model_rows(spark, tables_dir)).where(F.col("batch") == "main")
+def prepared_main(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None) -> DataFrame:
+    """Labelled main-batch rows with their train/test split.
+
+    ``valid`` is an already validated subscriber table; by default the input
+    is validated here.
+    """
+    rows = model_table(valid) if valid is not None else _model_rows(spark, tables_dir)
+    examples = labeled_examples(rows).where(F.col("batch") == "main")
     return sampling.assign_split(examples, ["subscriber_id"], SPLIT_SEED, 0.8)
 
 
@@ -196,9 +201,10 @@ def score(model, rows: DataFrame) -> DataFrame:
     return trees.predict(model, rows, "features", FEATURES, CATEGORICAL)
 
 
-def fit_churn_models(spark: SparkSession, tables_dir: str, balanced: bool = True) -> ChurnModels:
+def fit_churn_models(spark: SparkSession, tables_dir: str, balanced: bool = True,
+                     valid: DataFrame | None = None) -> ChurnModels:
     """Split first, then fit the original tree and (optionally) one on balanced train rows."""
-    rows = prepared_main(spark, tables_dir)
+    rows = prepared_main(spark, tables_dir, valid)
     train = rows.where(F.col("split") == "train").drop("split")
     test = rows.where(F.col("split") == "test").drop("split")
     original = fit_churn_tree(train)
@@ -278,7 +284,9 @@ def churn_tree_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or run_dir(spark, "churn_tree_job")
     checked = validate_subscribers(subscribers(spark, tables_dir))
     write_table(checked.quarantine, f"{out}/quarantine")
-    m = fit_churn_models(spark, tables_dir)
+    # Validated once and written: every later step reads this table.
+    valid = write_table(checked.valid, f"{out}/valid")
+    m = fit_churn_models(spark, tables_dir, valid=valid)
     test = m.test.persist()
     for name, model, train in (("original", m.original, m.train), ("balanced", m.balanced, m.balanced_train)):
         rep = trees.tree_report(model, train, "features", "label", FEATURES)

@@ -46,9 +46,10 @@ def wine_samples_validate(spark: SparkSession, tables_dir: str, out_dir: str | N
     return valid
 
 
-def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prepared(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None) -> DataFrame:
     """Valid distinct analyses with their features packed in table order."""
-    valid = validate_wine(wine_samples(spark, tables_dir)).valid
+    if valid is None:
+        valid = validate_wine(wine_samples(spark, tables_dir)).valid
     return valid.select("sample_id", pack_features(FEATURES).alias("features"), "quality")
 
 
@@ -78,9 +79,9 @@ class Transformed:
     unseen_test_qualities: list
 
 
-def feature_transform(spark: SparkSession, tables_dir: str) -> Transformed:
+def feature_transform(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None) -> Transformed:
     """Label index fitted on train rows only and applied to train and test rows."""
-    rows = with_split(prepared(spark, tables_dir))
+    rows = with_split(prepared(spark, tables_dir, valid))
     mapping = index_mapping(label_index(rows.where(F.col("split") == "train"), "quality"), "quality")
     out = rows.withColumn("label", map_values("quality", mapping).cast("double"))
     unseen = sorted(
@@ -148,8 +149,8 @@ class QualityTree:
         return self.rows.where(F.col("split") == "test")
 
 
-def fit_quality_tree(spark: SparkSession, tables_dir: str) -> QualityTree:
-    t = feature_transform(spark, tables_dir)
+def fit_quality_tree(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None) -> QualityTree:
+    t = feature_transform(spark, tables_dir, valid)
     rows = t.rows
     model = trees.fit_tree(
         rows.where(F.col("split") == "train"), "features", "label", FEATURES,
@@ -225,8 +226,11 @@ def wine_quality_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     only, counts test qualities unseen in train, and writes the report.
     """
     out = out_dir or run_dir(spark, "wine_quality_job")
-    write_table(validate_wine(wine_samples(spark, tables_dir)).quarantine, f"{out}/quarantine")
-    q = fit_quality_tree(spark, tables_dir)
+    checked = validate_wine(wine_samples(spark, tables_dir))
+    write_table(checked.quarantine, f"{out}/quarantine")
+    # Validated once and written: every later step reads this table.
+    valid = write_table(checked.valid, f"{out}/valid")
+    q = fit_quality_tree(spark, tables_dir, valid)
     train = q.train
     linear = fit_source_linear(train)
     scored = _scored_test(q)

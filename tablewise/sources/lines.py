@@ -22,8 +22,9 @@ class Parsed(NamedTuple):
     quarantine: DataFrame
 
 
-def _fields(line_col: str = "line"):
-    return F.split(strip_outer(line_col), ",", -1)
+def _fields(line_col: str = "line", limit: int = -1):
+    """The stripped line split on ','; with ``limit`` the last part keeps the rest unsplit."""
+    return F.split(strip_outer(line_col), ",", limit)
 
 
 def _field(parts, i: int):
@@ -35,9 +36,10 @@ def parse_rating_lines(lines: DataFrame) -> Parsed:
 
     A line is valid when it has at least three comma-separated fields, the
     first two are 64-bit integers and the third is a finite decimal number
-    (``7`` and ``7.0`` both read as 7.0).  Fields after the third are ignored.
+    (``7`` and ``7.0`` both read as 7.0).  Fields after the third are ignored
+    and never split, however long.
     """
-    parts = _fields()
+    parts = _fields(limit=4)
     staged = lines.select(
         "line_no",
         "line",
@@ -70,7 +72,7 @@ def parse_member_lines(lines: DataFrame) -> Parsed:
     empty field gives the empty string.  Headers, blank lines and ids with
     text are quarantined.
     """
-    parts = _fields()
+    parts = _fields(limit=3)
     staged = lines.select(
         "line_no",
         "line",
