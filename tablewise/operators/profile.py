@@ -220,14 +220,23 @@ def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+def preview(df: DataFrame, key: str, n: int = 5, oversample: int = 16) -> DataFrame:
     """The first ``n`` distinct rows by ``key`` ascending, numbered from 1.
 
-    Only the key column is de-duplicated and ranked across the cluster; the
-    ``n`` winning keys (a bounded list) are then joined back by broadcast and
-    their rows de-duplicated, so the full rows never shuffle.
+    The ``n * oversample`` smallest key values (repeats included) come from a
+    distributed top-k, with no shuffle of the table; when they hold at least
+    ``n`` distinct keys those are exactly the ``n`` smallest.  Only if repeats
+    crowd them out is the key column de-duplicated in full.  The chosen keys
+    (at most ``n``) are broadcast back to fetch and de-duplicate their rows.
     """
-    top = df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n)
+    spark = df.sparkSession
+    keys = df.select(key).where(F.col(key).isNotNull())
+    smallest = [r[0] for r in keys.orderBy(key).limit(n * oversample).collect()]
+    candidates = sorted(set(smallest))
+    if len(candidates) < n and len(smallest) == n * oversample:
+        candidates = [r[0] for r in keys.distinct().orderBy(key).limit(n).collect()]
+    chosen = candidates[:n]
+    top = spark.createDataFrame([(k,) for k in chosen], df.select(key).schema)
     rows = df.join(F.broadcast(top), key).distinct()
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in [key, *[c for c in df.columns if c != key]]])
     return rows.select(F.row_number().over(w).cast("int").alias("row_number"), *df.columns).where(

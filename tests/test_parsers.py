@@ -46,3 +46,15 @@ def test_wine_validation_law(spark, odd):
     raw = wine_samples(spark, odd)
     checked = validate_wine(raw)
     assert checked.valid.count() + checked.quarantine.count() == raw.distinct().count()
+
+
+def test_preview_with_heavy_repeats(spark):
+    from tablewise.operators.profile import preview
+
+    # Made-up rows: key 1 repeated many times, so the first rows by key hold few distinct keys.
+    rows = [(1, "a")] * 200 + [(k, "b") for k in range(2, 10)]
+    df = spark.createDataFrame(rows, "k long, v string")
+    got = [(r["row_number"], r["k"]) for r in preview(df, "k", 5).orderBy("row_number").collect()]
+    assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+    small = spark.createDataFrame([(3, "x"), (1, "y")], "k long, v string")
+    assert [r["k"] for r in preview(small, "k", 5).orderBy("row_number").collect()] == [1, 3]
