@@ -68,21 +68,24 @@ def lowest_key_start(points: DataFrame, k: int, key: str, point: str = "point")
 
 
 def lloyd_step(points: DataFrame, centres: Centres, point: str = "point") -> tuple[Centres, list[int]]:
-    """One Lloyd iteration: new centres (old centre kept when a cluster is empty) and sizes."""
-    d = len(centres[0])
-    best = nearest(point, centres)
-    sums = (
-        points.select(best.cluster.alias("cluster"), F.col(point).alias("_p"))
-        .groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col("_p")[i]).alias(f"s{i}") for i in range(d)])
-        .collect()
-    )
+    """One Lloyd iteration: new centres (old centre kept when a cluster is empty) and sizes.
+
+    A single global aggregation of k counts and k x d conditional sums: each
+    partition reduces its points to one row, so the step needs no shuffle.
+    """
+    k, d = len(centres), len(centres[0])
+    assigned = points.select(nearest(point, centres).cluster.alias("_c"), F.col(point).alias("_p"))
+    aggs = []
+    for j in range(k):
+        mine = F.col("_c") == F.lit(j)
+        aggs.append(F.count(F.when(mine, F.lit(1))).alias(f"n{j}"))
+        aggs += [F.sum(F.when(mine, F.col("_p")[i])).alias(f"s{j}_{i}") for i in range(d)]
+    row = assigned.agg(*aggs).collect()[0]
     new = [list(c) for c in centres]
-    sizes = [0] * len(centres)
-    for r in sums:
-        j = r["cluster"]
-        sizes[j] = r["n"]
-        new[j] = [r[f"s{i}"] / r["n"] for i in range(d)]
+    sizes = [int(row[f"n{j}"]) for j in range(k)]
+    for j in range(k):
+        if sizes[j]:
+            new[j] = [row[f"s{j}_{i}"] / sizes[j] for i in range(d)]
     return new, sizes
 
 
