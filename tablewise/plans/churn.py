@@ -317,6 +317,19 @@ def churn_holdout_scoring(spark: SparkSession, tables_dir: str, out_dir: str | N
     return result
 
 
+def churn_holdout_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class tp, fp, fn, precision and recall of the main-batch tree on the final batch."""
+    rows = labeled_examples(_model_rows(spark, tables_dir))
+    model = fit_churn_tree(rows.where(F.col("batch") == "main"))
+    scored = score(model, rows.where(F.col("batch") == "final")).select("label", "prediction")
+    return metrics.class_metrics(metrics.confusion_counts(scored, CLASSES))
+
+
+def subscriber_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct subscriber rows unfit for modelling, with the first failing column as reason."""
+    return validate_subscribers(subscribers(spark, tables_dir)).quarantine
+
+
 # ---------------------------------------------------------------------------
 # Profiling
 

@@ -36,6 +36,12 @@ def flower_lines_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return points
 
 
+def flower_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement lines that cannot be read (blank, 'NA', too few fields), with the reason."""
+    parsed, _ = _parsed(spark, tables_dir)
+    return parsed.quarantine
+
+
 def flower_point_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed points counted by number of values."""
     parsed, _ = _parsed(spark, tables_dir)

@@ -34,3 +34,11 @@ r AS (SELECT request_id, member_id, upper({strip('wanted_gender')}) AS wanted FR
 SELECT r.request_id, r.member_id, r.wanted, CAST(COALESCE(g.n, 0) AS BIGINT) AS n_candidates
 FROM r LEFT JOIN g ON r.wanted = g.wanted
 """
+
+MEMBER_LINES_QUARANTINE_SQL = f"""
+WITH p AS (SELECT line_no, line, string_split({strip('line')}, ',') AS parts FROM member_lines),
+q AS (SELECT line_no, line, len(parts) AS n, {strip('parts[1]')} AS id_text FROM p)
+SELECT line_no, line,
+       CASE WHEN n < 2 THEN 'fewer than two fields' ELSE 'member id is not a 64-bit integer' END AS reason
+FROM q WHERE NOT (n >= 2 AND {int64('id_text')} IS NOT NULL)
+"""

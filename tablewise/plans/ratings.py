@@ -299,6 +299,11 @@ def parsed_rating_lines(spark: SparkSession, tables_dir: str):
     return parse_rating_lines(read_table(spark, tables_dir, "rating_lines"))
 
 
+def rating_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the ratings export that cannot be read, with the reason."""
+    return parsed_rating_lines(spark, tables_dir).quarantine
+
+
 def rating_lines_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ratings from the text export; unreadable lines are quarantined and counted."""
     parsed = parsed_rating_lines(spark, tables_dir)

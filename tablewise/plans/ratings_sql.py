@@ -68,3 +68,15 @@ t AS (SELECT line_no, n, {int64('a')} AS user_id, {int64('b')} AS profile_id, {d
 SELECT line_no, user_id, profile_id, rating FROM t
 WHERE n >= 3 AND user_id IS NOT NULL AND profile_id IS NOT NULL AND rating IS NOT NULL
 """
+
+RATING_LINES_QUARANTINE_SQL = f"""
+WITH p AS (SELECT line_no, line, string_split({strip('line')}, ',') AS parts FROM rating_lines),
+q AS (SELECT line_no, line, len(parts) AS n, {strip('parts[1]')} AS a, {strip('parts[2]')} AS b, {strip('parts[3]')} AS c FROM p),
+t AS (SELECT line_no, line, n, {int64('a')} AS user_id, {int64('b')} AS profile_id, {decimal('c')} AS rating FROM q)
+SELECT line_no, line,
+       CASE WHEN n < 3 THEN 'fewer than three fields'
+            WHEN user_id IS NULL THEN 'user id is not a 64-bit integer'
+            WHEN profile_id IS NULL THEN 'profile id is not a 64-bit integer'
+            ELSE 'rating is not a finite number' END AS reason
+FROM t WHERE NOT (n >= 3 AND user_id IS NOT NULL AND profile_id IS NOT NULL AND rating IS NOT NULL)
+"""

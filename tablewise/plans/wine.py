@@ -129,6 +129,11 @@ def wine_alcohol_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def wine_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct wine rows with a missing measurement or score, with the first null column."""
+    return validate_wine(wine_samples(spark, tables_dir)).quarantine
+
+
 # ---------------------------------------------------------------------------
 # Multiclass tree on the label index
 

@@ -62,3 +62,10 @@ s AS (SELECT count(*) AS n, corr(alcohol, CAST(quality AS DOUBLE)) AS r, stddev_
 b AS (SELECT n, sign(r) * greatest(abs(r) - 0.3 * 0.8 / sy, 0) / (1 + 0.3 * 0.2 / sy) * sy / sx AS slope, mx, my FROM s)
 SELECT CAST(n AS BIGINT) AS n, slope, my - slope * mx AS intercept FROM b
 """
+
+WINE_QUARANTINE_SQL = (
+    "SELECT *, CASE "
+    + " ".join(f"WHEN {c} IS NULL THEN '{c} is null'" for c in _REQUIRED)
+    + " END AS reason FROM (SELECT DISTINCT * FROM wine_samples) WHERE "
+    + " OR ".join(f"{c} IS NULL" for c in _REQUIRED)
+)

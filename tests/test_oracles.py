@@ -59,6 +59,9 @@ CASES = [
     (flowers.flower_assign_fixed_centres, flowers_sql.FLOWER_ASSIGN_FIXED_CENTRES_SQL),
     (flowers.flower_costs_fixed_centres, flowers_sql.FLOWER_COSTS_FIXED_CENTRES_SQL),
     (inputs.duplicate_row_report, inputs_sql.DUPLICATE_ROW_REPORT_SQL),
+    (wine.wine_quarantine, wine_sql.WINE_QUARANTINE_SQL),
+    (ratings.rating_lines_quarantine, ratings_sql.RATING_LINES_QUARANTINE_SQL),
+    (members.member_lines_quarantine, members_sql.MEMBER_LINES_QUARANTINE_SQL),
 ]
 
 

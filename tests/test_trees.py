@@ -114,3 +114,21 @@ def test_raw_label_tree_predicts_train_qualities(spark, sf001):
         .where(F.col("split") == "train").select("quality").distinct().collect()
     }
     assert {r["prediction"] for r in preds.select("prediction").distinct().collect()} <= train_q
+
+
+def test_holdout_metrics_match_holdout_scores(spark, sf0001):
+    scored = churn.churn_holdout_scoring(spark, sf0001)
+    per = {r["label"]: r for r in churn.churn_holdout_class_metrics(spark, sf0001).collect()}
+    n = scored.count()
+    assert sum(r["tp"] + r["fn"] for r in per.values()) == n
+    for label, r in per.items():
+        tp = scored.where((F.col("label") == label) & (F.col("prediction") == label)).count()
+        assert r["tp"] == tp
+
+
+def test_subscriber_quarantine_law(spark, odd):
+    raw = churn.subscribers(spark, odd)
+    bad = churn.subscriber_quarantine(spark, odd)
+    good = churn.subscribers_validate(spark, odd)
+    assert bad.count() + good.count() == raw.distinct().count()
+    assert bad.where(F.col("reason").isNull()).count() == 0
