@@ -15,7 +15,7 @@ def fit_linear(train: DataFrame, features: str, label: str, *, max_iter: int, re
     """Least squares with an intercept and an elastic-net penalty.
 
     With ``standardize`` the penalty applies to the coefficients of the
-    standardised features, as the reference settings require.  The solver
+    standardised features, as the quality job requires.  The solver
     makes one distributed pass over the training rows per iteration.
     """
     data = train.select(array_to_vector(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))

@@ -55,7 +55,7 @@ CORR_SAMPLE_SEED = 10
 TREE_SEED = 42
 TREE_DEPTH = 2
 TREE_BINS = 32
-# Fractions of the source's stratified sample: all churners, 388 of 2278 stayers.
+# Fixed fractions of the stratified churn sample: all churners, 388 of 2278 stayers.
 STRATIFIED_FRACTIONS = {True: 1.0, False: 388.0 / 2278.0}
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the churn queries whose result SQL can state."""
+"""Expected-result SQL (DuckDB) for the churn queries whose result SQL can state."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ K = 3
 MAX_ITER = 10
 WIDTH = 4
 SEED = 31
-# The source's probe flower: sepal length, sepal width, petal length, petal width (cm).
+# The standard probe flower: sepal length, sepal width, petal length, petal width (cm).
 PROBE = [5.1, 3.5, 1.4, 0.2]
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the flower queries with a fixed answer."""
+"""Expected-result SQL (DuckDB) for the flower queries with a fixed answer."""
 
 from __future__ import annotations
 

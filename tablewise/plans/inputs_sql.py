@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the duplicate-row report."""
+"""Expected-result SQL (DuckDB) for the duplicate-row report."""
 
 from __future__ import annotations
 

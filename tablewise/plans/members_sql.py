@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the member queries."""
+"""Expected-result SQL (DuckDB) for the member queries."""
 
 from __future__ import annotations
 

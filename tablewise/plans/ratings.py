@@ -23,7 +23,7 @@ from tablewise.sources.tables import read_table
 BUCKET_SEED = 60
 LINE_BUCKET_SEED = 61
 ALS_SEED = 8
-# The source's factor model: rank 8, 8 iterations, regularisation 0.1.
+# Standard settings of the factor model: rank 8, 8 iterations, regularisation 0.1.
 RANK = 8
 ITERATIONS = 8
 REG = 0.1

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the rating-feed queries."""
+"""Expected-result SQL (DuckDB) for the rating-feed queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Building blocks for the reference SQL (DuckDB dialect) that states what
+"""Building blocks for the expected-result SQL (DuckDB dialect) that states what
 several queries return; the tests compare each query with its SQL.
 
 The SQL reads the raw tables as views named after the tables.

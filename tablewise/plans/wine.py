@@ -25,7 +25,7 @@ SAMPLE_SEED = 10
 TREE_SEED = 42
 TREE_DEPTH = 3
 TREE_BINS = 32
-# The source's regression settings: 3 iterations, regularisation 0.3, L1 share 0.8.
+# Standard regression settings of the quality job: 3 iterations, regularisation 0.3, L1 share 0.8.
 LINEAR_ITERATIONS = 3
 LINEAR_REG = 0.3
 LINEAR_L1 = 0.8

@@ -1,4 +1,4 @@
-"""Every query whose answer SQL can state is compared with its reference SQL."""
+"""Every query whose answer SQL can state is compared with its expected-result SQL."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, query, sql):
+def test_matches_expected_sql(spark, request, folder, query, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same(query(spark, tables_dir), tables_dir, sql)
 
