@@ -78,6 +78,31 @@ def fit(spark: SparkSession, tables_dir: str, seed: int = SEED):
     return pts, start, centres
 
 
+RESTART_SEEDS = (31, 32, 33, 34, 35)
+
+
+def flower_kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means from several seeded starts; the run with the lowest final cost is marked best.
+
+    One random start can merge two flower groups; the lowest sum of squared
+    distances over a few starts guards against that.  Points are parsed and
+    cached once for all runs.
+    """
+    pts = points(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism).persist()
+    runs = []
+    for seed in RESTART_SEEDS:
+        start = clustering.seeded_start(pts, K, seed, "line_no")
+        centres, steps = clustering.fit_kmeans(pts, start, MAX_ITER)
+        cost = clustering.costs(clustering.assign(pts, centres)).collect()[0]["sum_squared_distance"]
+        runs.append((seed, steps, float(cost), [[float(v) for v in c] for c in centres]))
+    pts.unpersist()
+    best = min(runs, key=lambda r: (r[2], r[0]))[0]
+    return spark.createDataFrame(
+        [(seed, steps, cost, seed == best, centres) for seed, steps, cost, centres in runs],
+        "seed int, iterations int, sum_squared_distance double, best boolean, centers array<array<double>>",
+    )
+
+
 def flower_kmeans_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three fitted centres with the number of points nearest to each; the model is saved."""
     pts, _, centres = fit(spark, tables_dir)

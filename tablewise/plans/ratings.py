@@ -220,6 +220,22 @@ def als_mean_baseline_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mean_baseline(bucketed(profile_ratings(spark, tables_dir)))
 
 
+SWEEP_RANKS = (4, 8, 16)
+
+
+def als_rank_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation RMSE and coverage of the factor model for ranks 4, 8 and 16 (same split and seed)."""
+    rows = bucketed(profile_ratings(spark, tables_dir))
+    train = rows.where(F.col("split") == "train")
+    out = []
+    for rank in SWEEP_RANKS:
+        model = factors.fit_factors(train, "user_id", "profile_id", "rating", rank=rank, max_iter=ITERATIONS,
+                                    reg=REG, seed=ALS_SEED)
+        err = validation_error(Fitted(rows, model)).collect()[0]
+        out.append((rank, REG, err["rmse"], err["coverage"]))
+    return spark.createDataFrame(out, "rank int, reg double, rmse double, coverage double")
+
+
 # ---------------------------------------------------------------------------
 # Recommendations
 

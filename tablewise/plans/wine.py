@@ -208,6 +208,31 @@ def wine_tree_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_class.withColumn("accuracy", F.lit(accuracy).cast("double"))
 
 
+SWEEP_DEPTHS = (1, 2, 3, 4, 5)
+
+
+def wine_tree_depth_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test accuracy and size of the multiclass quality tree for depths 1 to 5.
+
+    The split and train-fitted label index are those of the quality job, so
+    depth 3 reproduces its tree; the prepared rows are cached across fits.
+    """
+    t = feature_transform(spark, tables_dir)
+    rows = t.rows.persist()
+    back = {v: k for k, v in t.mapping.items()}
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    out = []
+    for depth in SWEEP_DEPTHS:
+        model = trees.fit_tree(train, "features", "label", FEATURES, max_depth=depth, max_bins=TREE_BINS, seed=TREE_SEED)
+        scored = trees.predict(model, test, "features", FEATURES).select(
+            F.col("quality").alias("actual"), map_values("prediction", back).cast("int").alias("predicted")
+        )
+        acc = metrics.overall_metrics(scored, "actual", "predicted").collect()[0]["accuracy"]
+        out.append((depth, model.numNodes, model.depth, acc))
+    rows.unpersist()
+    return spark.createDataFrame(out, "max_depth int, num_nodes int, depth int, test_accuracy double")
+
+
 def wine_raw_label_tree(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """A tree whose classes are the raw quality scores (0 .. max train quality), 80/20 split.
 

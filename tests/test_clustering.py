@@ -63,3 +63,12 @@ def test_clustering_job_assigns_nearest(spark, sf0001):
     rows = flowers.flower_clustering_job(spark, sf0001)
     assert rows.count() == flowers.points(spark, sf0001).count()
     assert rows.where((F.col("cluster") < 0) | (F.col("cluster") > 2)).count() == 0
+
+
+def test_restarts_mark_lowest_cost(spark, sf0001):
+    rows = flowers.flower_kmeans_restarts(spark, sf0001).collect()
+    assert len(rows) == len(flowers.RESTART_SEEDS)
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1
+    assert best[0]["sum_squared_distance"] == min(r["sum_squared_distance"] for r in rows)
+    assert all(1 <= r["iterations"] <= flowers.MAX_ITER for r in rows)

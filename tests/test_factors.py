@@ -96,3 +96,9 @@ def test_buckets_are_stable_and_uniform(spark, sf001):
     nh = hot.count()
     share = hot.where(F.col("split") == "train").count() / nh
     assert abs(share - 0.6) <= 4 * (0.24 / nh) ** 0.5
+
+
+def test_rank_sweep_includes_standard_rank(spark, sf0001):
+    rows = {r["rank"]: r for r in ratings.als_rank_sweep(spark, sf0001).collect()}
+    assert sorted(rows) == list(ratings.SWEEP_RANKS)
+    assert all(r["rmse"] > 0 and 0 < r["coverage"] <= 1 for r in rows.values())

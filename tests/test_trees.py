@@ -132,3 +132,13 @@ def test_subscriber_quarantine_law(spark, odd):
     good = churn.subscribers_validate(spark, odd)
     assert bad.count() + good.count() == raw.distinct().count()
     assert bad.where(F.col("reason").isNull()).count() == 0
+
+
+def test_depth_sweep_includes_job_tree(spark, sf0001):
+    sweep = {r["max_depth"]: r for r in wine.wine_tree_depth_sweep(spark, sf0001).collect()}
+    assert sorted(sweep) == list(wine.SWEEP_DEPTHS)
+    for d, r in sweep.items():
+        assert r["depth"] <= d and r["num_nodes"] <= 2 ** (d + 1) - 1
+        assert 0.0 <= r["test_accuracy"] <= 1.0
+    summary = wine.wine_tree_fit_summary(spark, sf0001).collect()[0]
+    assert sweep[3]["num_nodes"] == summary["num_nodes"]
