@@ -33,8 +33,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tablewise/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    Existing data at ``path`` is never replaced: every run writes into a new
+    folder (see :func:`run_dir`).
+    """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
