@@ -141,16 +141,8 @@ def fit_rating_model(rows: DataFrame, out_dir: str | None = None) -> Fitted:
     """
     model = factors.fit_factors(
         rows.where(F.col("split") == "train"), "user_id", "profile_id", "rating",
-        rank=RANK, max_iter=ITERATIONS, reg=REG, seed=ALS_SEED,
+        rank=RANK, max_iter=ITERATIONS, reg=REG, seed=ALS_SEED, out_dir=out_dir,
     )
-    if out_dir:
-        model = factors.FactorModel(
-            write_table(model.user_factors, f"{out_dir}/user_factors"),
-            write_table(model.item_factors, f"{out_dir}/profile_factors"),
-            model.rank,
-        )
-    else:
-        model = factors.FactorModel(model.user_factors.persist(), model.item_factors.persist(), model.rank)
     return Fitted(rows, model)
 
 
