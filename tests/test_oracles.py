@@ -73,4 +73,4 @@ def test_matches_expected_sql(spark, request, folder, query, sql):
 
 
 def test_alcohol_slope_matches_closed_form(spark, sf001):
-    assert_same(wine.wine_alcohol_slope(spark, sf001), sf001, wine_sql.WINE_ALCOHOL_SLOPE_SQL, digits=6)
+    assert_same(wine.wine_alcohol_slope(spark, sf001), sf001, wine_sql.WINE_ALCOHOL_SLOPE_SQL, digits=9)
