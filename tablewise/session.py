@@ -18,12 +18,18 @@ log = logging.getLogger("tablewise")
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The session's shared folder for job outputs.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
+    otherwise a ``tablewise`` folder under ``spark.sql.warehouse.dir``, the
+    session's table location.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        path = f"{warehouse.rstrip('/')}/tablewise-work"
     return path.rstrip("/")
 
 
