@@ -70,9 +70,10 @@ def flower_costs_fixed_centres(spark: SparkSession, tables_dir: str) -> DataFram
     return clustering.costs(clustering.assign(pts, _fixed_centres(pts)))
 
 
-def fit(spark: SparkSession, tables_dir: str, seed: int = SEED):
+def fit(spark: SparkSession, tables_dir: str, seed: int = SEED, pts: DataFrame | None = None):
     """Points spread over the cluster and cached for the Lloyd passes, the start and the fitted centres."""
-    pts = points(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism).persist()
+    source = points(spark, tables_dir) if pts is None else pts
+    pts = source.repartition(spark.sparkContext.defaultParallelism).persist()
     start = clustering.seeded_start(pts, K, seed, "line_no")
     centres, _ = clustering.fit_kmeans(pts, start, MAX_ITER)
     return pts, start, centres
@@ -136,11 +137,13 @@ def flower_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     and the probe point's cluster."""
     out = out_dir or run_dir(spark, "flower_clustering_job")
     parsed, headers = _parsed(spark, tables_dir)
+    # Parsed once: the quarantine and the clustered points both read this table.
+    parsed_points = write_table(parsed.rows, f"{out}/parsed_points")
     write_table(parsed.quarantine.unionByName(
-        parsed.rows.where(F.size("point") != WIDTH).select(
+        parsed_points.where(F.size("point") != WIDTH).select(
             "line_no", F.lit(None).cast("string").alias("line"), F.lit("not four values").alias("reason"))
     ), f"{out}/quarantine")
-    pts, start, centres = fit(spark, tables_dir)
+    pts, start, centres = fit(spark, tables_dir, pts=parsed_points.where(F.size("point") == WIDTH))
     write_table(clustering.centres_frame(spark, centres), f"{out}/centres")
     assigned = write_table(clustering.assign(pts, centres).select("line_no", "cluster", "distance", "squared_distance"),
                            f"{out}/assignments")
