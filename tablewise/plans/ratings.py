@@ -169,14 +169,21 @@ def als_validation_predictions(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def validation_error(f: Fitted) -> DataFrame:
-    """n_validation, n_scored, coverage, rmse over scored rows and over all validation rows."""
-    n_val = f.validation.agg(F.count(F.lit(1)).alias("n_validation"))
+    """n_validation, n_scored, coverage, rmse over scored rows and over all validation rows.
+
+    One pass: validation rows are left-joined to the factor tables, so rows
+    with an unknown rater or profile count as unscored.
+    """
+    rows = factors.score_rows(
+        f.validation.select("user_id", "profile_id", "rating"), f.model, "user_id", "profile_id", keep_unknown=True
+    )
     err = F.col("rating") - F.col("prediction")
-    scored = validation_predictions(f).agg(
-        F.count(F.lit(1)).alias("n_scored"), F.coalesce(F.sum(err * err), F.lit(0.0)).alias("_sse")
+    totals = rows.agg(
+        F.count(F.lit(1)).alias("n_validation"),
+        F.count("prediction").alias("n_scored"),
+        F.coalesce(F.sum(err * err), F.lit(0.0)).alias("_sse"),
     )
-    both = n_val.crossJoin(scored)
-    return both.select(
+    return totals.select(
         "n_validation",
         "n_scored",
         F.try_divide(F.col("n_scored").cast("double"), F.col("n_validation").cast("double")).alias("coverage"),
