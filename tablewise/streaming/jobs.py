@@ -171,23 +171,39 @@ def train_churn_model(spark: SparkSession, tables_dir: str, path: str) -> str:
     """Fit the churn tree on all prepared main rows and save it at ``path``."""
     rows = churn.labeled_examples(churn._model_rows(spark, tables_dir))
     model = churn.fit_churn_tree(rows.where(F.col("batch") == "main"))
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 
+def _load_or_train(spark: SparkSession, path: str, tables_dir: str) -> DecisionTreeClassificationModel:
+    """The model saved at ``path``; trained and saved there first when none exists.
+
+    A restarted stream finds the model of its first run and keeps scoring
+    with it.
+    """
+    try:
+        return DecisionTreeClassificationModel.load(path)
+    except Exception:
+        train_churn_model(spark, tables_dir, path)
+        return DecisionTreeClassificationModel.load(path)
+
+
 def churn_stream_scoring(spark: SparkSession, source: str, out_dir: str | None = None,
                          model_path: str | None = None, tables_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Score subscriber records as they arrive with a saved churn tree, each subscriber once.
 
-    The model at ``model_path`` is loaded (trained from ``tables_dir`` or the
-    source and saved first when no path is given).  Repeated deliveries are
+    The model at ``model_path`` is loaded; without a path, the model saved in
+    ``out_dir`` by an earlier run is loaded, or one is trained from
+    ``tables_dir`` (or the source) and saved there.  Repeated deliveries are
     dropped by a streaming de-duplication on subscriber_id whose state lives
     in the checkpoint; invalid rows go to a quarantine.
     """
     out = out_dir or run_dir(spark, "churn_stream_scoring")
-    path = model_path or train_churn_model(spark, tables_dir or source, f"{out}/model")
-    model = DecisionTreeClassificationModel.load(path)
+    if model_path:
+        model = DecisionTreeClassificationModel.load(model_path)
+    else:
+        model = _load_or_train(spark, f"{out}/model", tables_dir or source)
     stream = read_table_stream(spark, source, "subscribers", max_files_per_trigger).dropDuplicates(["subscriber_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:

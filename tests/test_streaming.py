@@ -102,3 +102,15 @@ def test_churn_stream_scoring_equals_batch(spark, sf001, scratch):
     rows = churn.labeled_examples(churn._model_rows(spark, sf001))
     expected = churn.score(model, rows).select("subscriber_id", "batch", "prediction")
     _same(result, expected)
+
+
+def test_churn_stream_restart_reuses_its_model(spark, sf0001, scratch):
+    source, files = _stage(spark, sf0001, "subscribers", scratch, parts=2)
+    out = os.path.join(scratch, "churn_own_model")
+    _deliver(files, source, 0, 1)
+    jobs.churn_stream_scoring(spark, source, out, tables_dir=sf0001)
+    first = os.listdir(os.path.join(out, "model"))
+    _deliver(files, source, 1, len(files))
+    result = jobs.churn_stream_scoring(spark, source, out, tables_dir=sf0001)
+    assert os.listdir(os.path.join(out, "model")) == first
+    assert result.count() == churn.labeled_examples(churn._model_rows(spark, sf0001)).count()
