@@ -84,11 +84,14 @@ def wine_from_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
 def import_files(spark: SparkSession, out_dir: str, *, churn_main: str | None = None,
                  churn_final: str | None = None, wine: str | None = None, ratings: str | None = None,
                  members: str | None = None, flowers: str | None = None) -> list[str]:
-    """Write each given raw file as its table under ``out_dir``; returns the tables written."""
+    """Write each given raw file as its table under ``out_dir``; returns the tables written.
+
+    An existing table at the target is never replaced; the write fails instead.
+    """
     written = []
 
     def save(df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(table_path(out_dir, table))
+        df.write.mode("errorifexists").parquet(table_path(out_dir, table))
         written.append(table)
 
     if churn_main:
