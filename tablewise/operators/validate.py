@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,27 @@ WINE_MEASUREMENTS = (
 class Validated(NamedTuple):
     valid: DataFrame
     quarantine: DataFrame
+    checked: DataFrame
+
+
+def write_validated(v: Validated, path: str) -> Validated:
+    """Write valid and quarantined rows in one pass and return both read back.
+
+    The checked rows are written once, partitioned by status, so the
+    de-duplication shuffle runs once; ``path/status=valid`` holds the valid
+    table and ``path/status=quarantine`` the quarantine with its reasons.
+    """
+    spark = v.checked.sparkSession
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    v.checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
+
+    def part(name: str, like: DataFrame) -> DataFrame:
+        try:
+            return spark.read.schema(v.checked.schema).parquet(f"{path}/status={name}").select(*like.columns)
+        except AnalysisException:
+            return spark.createDataFrame([], like.schema)
+
+    return Validated(part("valid", v.valid), part("quarantine", v.quarantine), v.checked)
 
 
 def normalized_flag(c: str) -> Column:
@@ -80,12 +102,19 @@ def validate_subscribers(subscribers: DataFrame) -> Validated:
             checks.append((f"{c} is not yes or no", normalized_flag(c).isNotNull()))
         if c in SUBSCRIBER_NON_NEGATIVE:
             checks.append((f"{c} is negative", F.col(c) >= 0))
-    staged = subscribers.distinct().withColumn("_reason", _first_failure(checks))
-    valid = staged.where(F.col("_reason").isNull()).select(
-        *[normalized_flag(c).alias(c) if c in SUBSCRIBER_FLAGS else F.col(c) for c in columns]
+    staged = subscribers.distinct().withColumn("reason", _first_failure(checks))
+    # Valid rows carry the normalised flags; quarantined rows keep what was stored.
+    checked = staged.select(
+        *[
+            F.when(F.col("reason").isNull(), normalized_flag(c)).otherwise(F.col(c)).alias(c)
+            if c in SUBSCRIBER_FLAGS else F.col(c)
+            for c in columns
+        ],
+        "reason",
     )
-    quarantine = staged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return Validated(valid, quarantine)
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    quarantine = checked.where(F.col("reason").isNotNull())
+    return Validated(valid, quarantine, checked)
 
 
 def validate_wine(samples: DataFrame) -> Validated:
@@ -97,7 +126,7 @@ def validate_wine(samples: DataFrame) -> Validated:
     """
     required = [*WINE_MEASUREMENTS, "quality"]
     checks = [(f"{c} is null", F.col(c).isNotNull()) for c in samples.columns if c in required]
-    staged = samples.distinct().withColumn("_reason", _first_failure(checks))
-    valid = staged.where(F.col("_reason").isNull()).drop("_reason")
-    quarantine = staged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return Validated(valid, quarantine)
+    checked = samples.distinct().withColumn("reason", _first_failure(checks))
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    quarantine = checked.where(F.col("reason").isNotNull())
+    return Validated(valid, quarantine, checked)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.hashing import uniform
 from tablewise.operators import metrics, profile, sampling, trees
 from tablewise.operators.features import pack_features
-from tablewise.operators.validate import SUBSCRIBER_FLAGS, validate_subscribers
+from tablewise.operators.validate import SUBSCRIBER_FLAGS, validate_subscribers, write_validated
 from tablewise.session import report, run_dir, write_table
 from tablewise.sources.tables import read_table
 
@@ -70,10 +70,8 @@ def subscribers_validate(spark: SparkSession, tables_dir: str, out_dir: str | No
     repeated, valid and invalid rows.
     """
     raw = subscribers(spark, tables_dir)
-    checked = validate_subscribers(raw)
     out = out_dir or run_dir(spark, "subscribers_validate")
-    valid = write_table(checked.valid, f"{out}/valid")
-    quarantine = write_table(checked.quarantine, f"{out}/quarantine")
+    valid, quarantine, _ = write_validated(validate_subscribers(raw), f"{out}/checked")
     totals = raw.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     n_valid, n_bad = valid.count(), quarantine.count()
     report("subscribers_validate", rows=totals, repeats=totals - n_valid - n_bad, valid=n_valid, invalid=n_bad)
@@ -282,10 +280,8 @@ def churn_tree_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     features, and writes the per-class comparison table.
     """
     out = out_dir or run_dir(spark, "churn_tree_job")
-    checked = validate_subscribers(subscribers(spark, tables_dir))
-    write_table(checked.quarantine, f"{out}/quarantine")
-    # Validated once and written: every later step reads this table.
-    valid = write_table(checked.valid, f"{out}/valid")
+    # Validated once and written with the quarantine: every later step reads this table.
+    valid = write_validated(validate_subscribers(subscribers(spark, tables_dir)), f"{out}/checked").valid
     m = fit_churn_models(spark, tables_dir, valid=valid)
     test = m.test.persist()
     for name, model, train in (("original", m.original, m.train), ("balanced", m.balanced, m.balanced_train)):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import metrics, profile, regression, sampling, trees
 from tablewise.operators.features import index_mapping, label_index, map_values, pack_features
-from tablewise.operators.validate import WINE_MEASUREMENTS, validate_wine
+from tablewise.operators.validate import WINE_MEASUREMENTS, validate_wine, write_validated
 from tablewise.session import report, run_dir, write_table
 from tablewise.sources.tables import read_table
 
@@ -38,10 +38,8 @@ def wine_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wine_samples_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct complete analyses; rows with a missing value quarantined with a reason."""
     raw = wine_samples(spark, tables_dir)
-    checked = validate_wine(raw)
     out = out_dir or run_dir(spark, "wine_samples_validate")
-    valid = write_table(checked.valid, f"{out}/valid")
-    quarantine = write_table(checked.quarantine, f"{out}/quarantine")
+    valid, quarantine, _ = write_validated(validate_wine(raw), f"{out}/checked")
     report("wine_samples_validate", valid=valid.count(), invalid=quarantine.count())
     return valid
 
@@ -256,10 +254,8 @@ def wine_quality_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     only, counts test qualities unseen in train, and writes the report.
     """
     out = out_dir or run_dir(spark, "wine_quality_job")
-    checked = validate_wine(wine_samples(spark, tables_dir))
-    write_table(checked.quarantine, f"{out}/quarantine")
-    # Validated once and written: every later step reads this table.
-    valid = write_table(checked.valid, f"{out}/valid")
+    # Validated once and written with the quarantine: every later step reads this table.
+    valid = write_validated(validate_wine(wine_samples(spark, tables_dir)), f"{out}/checked").valid
     q = fit_quality_tree(spark, tables_dir, valid)
     train = q.train
     linear = fit_source_linear(train)
