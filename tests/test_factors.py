@@ -102,3 +102,16 @@ def test_rank_sweep_includes_standard_rank(spark, sf0001):
     rows = {r["rank"]: r for r in ratings.als_rank_sweep(spark, sf0001).collect()}
     assert sorted(rows) == list(ratings.SWEEP_RANKS)
     assert all(r["rmse"] > 0 and 0 < r["coverage"] <= 1 for r in rows.values())
+
+
+def test_out_of_range_ids_round_trip(spark):
+    # Made-up ratings with negative, 2^31 and 2^40 ids next to ordinary ones.
+    ids = [-5, 0, 3, 2**31, 2**40, 7]
+    rows = [(u, i, float((a + b) % 5 + 1)) for a, u in enumerate(ids) for b, i in enumerate(ids) if (a + b) % 2 == 0]
+    train = spark.createDataFrame(rows, "user_id long, profile_id long, rating double")
+    model = factors.fit_factors(train, "user_id", "profile_id", "rating", rank=2, max_iter=3, seed=1)
+    users = sorted(r["id"] for r in model.user_factors.collect())
+    items = sorted(r["id"] for r in model.item_factors.collect())
+    assert users == sorted({r[0] for r in rows}) and items == sorted({r[1] for r in rows})
+    index = {r["user_id"]: r["_idx"] for r in factors.outside_index(train.select("user_id"), "user_id").collect()}
+    assert set(index) == {-5, 2**31, 2**40} and sorted(index.values()) == [-3, -2, -1]
