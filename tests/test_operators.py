@@ -71,3 +71,33 @@ def test_uniform_matches_sql(spark):
     df2 = df.repartition(3).select("k", uniform(7, "k", "s").alias("u"))
     assert {r["k"]: r["u"] for r in df2.collect()} == got
     assert df.select(uniform(8, "k", "s").alias("u")).where(F.col("u").isin(list(got.values()))).count() == 0
+
+
+def test_correlation_edge_cases(spark):
+    from tablewise.operators.profile import correlation_matrix
+
+    # Made-up columns: a constant one, one with nulls, and two that move together.
+    rows = [(1.0, 5.0, None, 2.0), (2.0, 5.0, 1.0, 4.0), (3.0, 5.0, 2.0, 6.0), (4.0, 5.0, 2.0, 8.5)]
+    df = spark.createDataFrame(rows, "a double, c double, n double, b double")
+    r = {(x["col_a"], x["col_b"]): x for x in correlation_matrix(df, ["a", "c", "n", "b"]).collect()}
+    assert len(r) == 16
+    assert r[("a", "c")]["r"] is None and r[("c", "c")]["r"] is None
+    assert r[("a", "a")]["r"] == 1.0 and r[("a", "c")]["n_pairs"] == 4
+    assert r[("a", "n")]["n_pairs"] == 3 and r[("n", "a")]["r"] == r[("a", "n")]["r"]
+    import numpy as np
+
+    assert abs(r[("a", "b")]["r"] - np.corrcoef([1, 2, 3, 4], [2, 4, 6, 8.5])[0, 1]) < 1e-12
+    one = correlation_matrix(df.limit(1), ["a", "b"]).collect()
+    assert all(x["r"] is None and x["n_pairs"] == 1 for x in one)
+    empty = correlation_matrix(df.where("a > 100"), ["a", "b"]).collect()
+    assert len(empty) == 4 and all(x["r"] is None and x["n_pairs"] == 0 for x in empty)
+
+
+def test_label_index_fitted_on_train_only(spark, sf0001):
+    from tablewise.plans import wine
+
+    rows = wine.wine_feature_transform(spark, sf0001)
+    train = rows.where(F.col("split") == "train")
+    expected = {r["quality"]: r["label"] for r in label_index(train, "quality").collect()}
+    for r in rows.select("quality", "label").distinct().collect():
+        assert r["label"] == expected.get(r["quality"])
