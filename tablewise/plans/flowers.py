@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import clustering
 from tablewise.session import report, run_dir, write_table
-from tablewise.sources.lines import parse_flower_lines
+from tablewise.sources.lines import parse_flower_lines, write_parsed
 from tablewise.sources.tables import read_table
 
 K = 3
@@ -30,8 +30,7 @@ def flower_lines_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Points from the measurement lines; writes points and quarantine, reports the counts."""
     parsed, headers = _parsed(spark, tables_dir)
     out = out_dir or run_dir(spark, "flower_lines_ingest")
-    points = write_table(parsed.rows, f"{out}/points")
-    quarantine = write_table(parsed.quarantine, f"{out}/quarantine")
+    points, quarantine, _ = write_parsed(parsed, f"{out}/lines")
     report("flower_lines_ingest", headers=headers.count(), valid=points.count(), invalid=quarantine.count())
     return points
 
@@ -137,9 +136,9 @@ def flower_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     and the probe point's cluster."""
     out = out_dir or run_dir(spark, "flower_clustering_job")
     parsed, headers = _parsed(spark, tables_dir)
-    # Parsed once: the quarantine and the clustered points both read this table.
-    parsed_points = write_table(parsed.rows, f"{out}/parsed_points")
-    write_table(parsed.quarantine.unionByName(
+    # Parsed once: the quarantine and the clustered points both read these tables.
+    parsed_points, unreadable, _ = write_parsed(parsed, f"{out}/lines")
+    write_table(unreadable.unionByName(
         parsed_points.where(F.size("point") != WIDTH).select(
             "line_no", F.lit(None).cast("string").alias("line"), F.lit("not four values").alias("reason"))
     ), f"{out}/quarantine")

@@ -17,7 +17,7 @@ from tablewise.functions.hashing import micros, millionths, uniform_bucket
 from tablewise.operators import factors, recommend
 from tablewise.plans import members
 from tablewise.session import report, run_dir, write_table
-from tablewise.sources.lines import parse_rating_lines
+from tablewise.sources.lines import parse_rating_lines, write_parsed
 from tablewise.sources.tables import read_table
 
 BUCKET_SEED = 60
@@ -321,10 +321,8 @@ def rating_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_lines_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed ratings from the text export; unreadable lines are quarantined and counted."""
-    parsed = parsed_rating_lines(spark, tables_dir)
     out = out_dir or run_dir(spark, "rating_lines_ingest")
-    rows = write_table(parsed.rows, f"{out}/ratings")
-    quarantine = write_table(parsed.quarantine, f"{out}/quarantine")
+    rows, quarantine, _ = write_parsed(parsed_rating_lines(spark, tables_dir), f"{out}/lines")
     report("rating_lines_ingest", valid=rows.count(), invalid=quarantine.count())
     return rows
 
@@ -332,8 +330,7 @@ def rating_lines_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def text_ratings_recommender_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The recommender end to end on the text exports, for member 1 wanting 'F'."""
     out = out_dir or run_dir(spark, "text_ratings_recommender_job")
-    parsed = parsed_rating_lines(spark, tables_dir)
-    write_table(parsed.quarantine, f"{out}/quarantine")
+    parsed = write_parsed(parsed_rating_lines(spark, tables_dir), f"{out}/lines")
     rows = parsed.rows.withColumn("bucket", uniform_bucket(LINE_BUCKET_SEED, 10, "line_no")).withColumn(
         "split", F.when(F.col("bucket") <= TRAIN_BUCKETS, F.lit("train")).otherwise(F.lit("validation"))
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,33 @@ from tablewise.functions.text import strip_outer, to_decimal, to_int64
 class Parsed(NamedTuple):
     rows: DataFrame
     quarantine: DataFrame
+    checked: DataFrame
+
+
+def _split(checked: DataFrame, row_cols: list[str]) -> Parsed:
+    rows = checked.where(F.col("reason").isNull()).select(*row_cols)
+    quarantine = checked.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    return Parsed(rows, quarantine, checked)
+
+
+def write_parsed(parsed: Parsed, path: str) -> Parsed:
+    """Write parsed rows and quarantined lines in one pass; return both read back.
+
+    Every line is parsed once, in one projection: the checked lines are
+    written partitioned by status (``path/status=valid`` and
+    ``path/status=quarantine``), so no filter re-evaluates the parse.
+    """
+    spark = parsed.checked.sparkSession
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    parsed.checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
+
+    def part(name: str, like: DataFrame) -> DataFrame:
+        try:
+            return spark.read.schema(parsed.checked.schema).parquet(f"{path}/status={name}").select(*like.columns)
+        except AnalysisException:
+            return spark.createDataFrame([], like.schema)
+
+    return Parsed(part("valid", parsed.rows), part("quarantine", parsed.quarantine), parsed.checked)
 
 
 def _fields(line_col: str = "line", limit: int = -1):
@@ -48,21 +76,14 @@ def parse_rating_lines(lines: DataFrame) -> Parsed:
         to_int64(_field(parts, 1)).alias("profile_id"),
         to_decimal(_field(parts, 2)).alias("rating"),
     )
-    ok = (
-        (F.col("_n") >= 3)
-        & F.col("user_id").isNotNull()
-        & F.col("profile_id").isNotNull()
-        & F.col("rating").isNotNull()
-    )
     reason = (
         F.when(F.col("_n") < 3, F.lit("fewer than three fields"))
         .when(F.col("user_id").isNull(), F.lit("user id is not a 64-bit integer"))
         .when(F.col("profile_id").isNull(), F.lit("profile id is not a 64-bit integer"))
-        .otherwise(F.lit("rating is not a finite number"))
+        .when(F.col("rating").isNull(), F.lit("rating is not a finite number"))
     )
-    rows = staged.where(ok).select("line_no", "user_id", "profile_id", "rating")
-    quarantine = staged.where(~ok).select("line_no", "line", reason.alias("reason"))
-    return Parsed(rows, quarantine)
+    checked = staged.select("line_no", "line", "user_id", "profile_id", "rating", reason.alias("reason"))
+    return _split(checked, ["line_no", "user_id", "profile_id", "rating"])
 
 
 def parse_member_lines(lines: DataFrame) -> Parsed:
@@ -80,13 +101,11 @@ def parse_member_lines(lines: DataFrame) -> Parsed:
         to_int64(_field(parts, 0)).alias("member_id"),
         _field(parts, 1).alias("gender"),
     )
-    ok = (F.col("_n") >= 2) & F.col("member_id").isNotNull()
-    reason = F.when(F.col("_n") < 2, F.lit("fewer than two fields")).otherwise(
-        F.lit("member id is not a 64-bit integer")
+    reason = F.when(F.col("_n") < 2, F.lit("fewer than two fields")).when(
+        F.col("member_id").isNull(), F.lit("member id is not a 64-bit integer")
     )
-    rows = staged.where(ok).select("line_no", "member_id", "gender")
-    quarantine = staged.where(~ok).select("line_no", "line", reason.alias("reason"))
-    return Parsed(rows, quarantine)
+    checked = staged.select("line_no", "line", "member_id", "gender", reason.alias("reason"))
+    return _split(checked, ["line_no", "member_id", "gender"])
 
 
 def latest_per_member(member_rows: DataFrame) -> DataFrame:
@@ -124,10 +143,8 @@ def parse_flower_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> tuple[P
         F.size(parts).alias("_n"),
         F.transform(values, lambda v: to_decimal(strip_outer(v))).alias("point"),
     )
-    ok = (F.col("_n") >= 2) & F.forall("point", lambda v: v.isNotNull())
-    reason = F.when(F.col("_n") < 2, F.lit("fewer than two fields")).otherwise(
-        F.lit("a value is not a finite number")
+    reason = F.when(F.col("_n") < 2, F.lit("fewer than two fields")).when(
+        ~F.forall("point", lambda v: v.isNotNull()), F.lit("a value is not a finite number")
     )
-    rows = staged.where(ok).select("line_no", "point")
-    quarantine = staged.where(~ok).select("line_no", "line", reason.alias("reason"))
-    return Parsed(rows, quarantine), headers
+    checked = staged.select("line_no", "line", "point", reason.alias("reason"))
+    return _split(checked, ["line_no", "point"]), headers
