@@ -62,7 +62,7 @@ def utc_day(ts: str):
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
-_DAY_USER = "day date, user_id bigint, n bigint, s double, c bigint, day_key string"
+_DAY_USER = "day date, user_id bigint, n bigint, s double, c bigint, month_key string"
 
 
 def _daily(day_user: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def ratings_daily_stream_counts(spark: SparkSession, source: str, out_dir: str |
     """Per UTC day: rows, distinct raters and mean rating, maintained from the feed as a stream.
 
     A micro-batch writes its per-(day, user) partial counts under its batch
-    id, then rewrites the daily rows of just the days it touched (late rows
+    id, then rewrites the daily rows of just the months it touched (late rows
     update old days).  Distinct raters stay exact because the partials keep
     the (day, user) grain.
     """
@@ -90,17 +90,19 @@ def ratings_daily_stream_counts(spark: SparkSession, source: str, out_dir: str |
         rows = batch.where(F.col("rated_at").isNotNull()).withColumn("day", utc_day("rated_at"))
         partial = rows.groupBy("day", "user_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.count("rating").alias("c")
-        ).withColumn("day_key", F.date_format("day", "yyyy-MM-dd"))
-        write_batch(partial, out, "day_user", batch_id, partition_by="day_key")
-        # Days are bounded by the calendar, so the touched list is small.
-        touched = [r["day_key"] for r in partial.select("day_key").distinct().collect()]
+        ).withColumn("month_key", F.date_format("day", "yyyy-MM"))
+        # Partitioned by month: late rows reach back days, so a batch touches one or two months.
+        write_batch(partial.repartition("month_key"), out, "day_user", batch_id, partition_by="month_key")
+        # Months are bounded by the calendar, so the touched list is small.
+        touched = [r["month_key"] for r in partial.select("month_key").distinct().collect()]
         if touched:
-            # Partition pruning: only the touched days' partials are read.
-            affected = read_batches(spark, out, "day_user", _DAY_USER).where(F.col("day_key").isin(touched))
+            # Partition pruning: only the touched months' partials are read and rewritten.
+            affected = read_batches(spark, out, "day_user", _DAY_USER).where(F.col("month_key").isin(touched))
             (
-                _daily(affected).withColumn("day_key", F.date_format("day", "yyyy-MM-dd"))
+                _daily(affected).withColumn("month_key", F.date_format("day", "yyyy-MM"))
+                .repartition("month_key")
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day_key").parquet(f"{out}/daily")
+                .partitionBy("month_key").parquet(f"{out}/daily")
             )
 
     run_to_completion(stream, handle, f"{out}/_checkpoint")
