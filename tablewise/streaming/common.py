@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +29,11 @@ def read_batches(spark: SparkSession, out_dir: str, table: str, schema: str) ->
     local = root.removeprefix("file:")
     if "://" not in local and not os.path.isdir(local):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch_id long").parquet(root)
+    try:
+        return spark.read.schema(f"{schema}, batch_id long").parquet(root)
+    except AnalysisException:
+        # Remote storage: the folder does not exist until a batch writes to it.
+        return spark.createDataFrame([], schema)
 
 
 def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
