@@ -93,13 +93,17 @@ def subscriber_flag_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_table(valid: DataFrame) -> DataFrame:
     """Validated rows as the numeric modelling table: flags 1.0/0.0, churn last."""
+    kept = valid.drop(*DROPPED)
+    features = [c for c in kept.columns if c not in ("subscriber_id", "batch", "churn")]
+    if tuple(features) != FEATURES:
+        raise ValueError(f"unexpected feature columns after dropping {DROPPED}: {features}")
     cols = [
         F.when(F.col(c) == "Yes", F.lit(1.0)).otherwise(F.lit(0.0)).alias(c)
         if c in SUBSCRIBER_FLAGS
         else F.col(c).cast("double").alias(c)
         for c in FEATURES
     ]
-    return valid.select("subscriber_id", "batch", *cols, F.col("churn").cast("double").alias("churn"))
+    return kept.select("subscriber_id", "batch", *cols, F.col("churn").cast("double").alias("churn"))
 
 
 def _model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
