@@ -248,7 +248,7 @@ def recommend_for(f: Fitted, genders: DataFrame, member_id: int, wanted: str, k:
         return spark.createDataFrame([], "rank int, profile_id bigint, score double")
     eligible = members.eligible_members(genders, wanted)
     if exclude is not None:
-        eligible = eligible.join(exclude.select("profile_id").distinct(), "profile_id", "left_anti")
+        eligible = eligible.join(exclude.select("profile_id"), "profile_id", "left_anti")
     return recommend.recommend_one(vector, f.model.item_factors, eligible, k)
 
 
