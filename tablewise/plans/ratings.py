@@ -92,18 +92,31 @@ def most_rated_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-profile counts, distinct raters, rating range and first and last rating time."""
+    """Per-profile counts, distinct raters, rating range and first and last rating time.
+
+    Two-level aggregation: rows are first reduced per (profile, rater) - so
+    a heavily rated profile is spread over its raters - and then per
+    profile, where distinct raters are the pairs with a rating.
+    """
     rows = profile_ratings(spark, tables_dir)
-    rated = F.col("rating").isNotNull()
-    return rows.groupBy("profile_id").agg(
+    pairs = rows.groupBy("profile_id", "user_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("rating").alias("n_ratings"),
-        F.count_distinct(F.when(rated, F.col("user_id"))).alias("n_raters"),
-        F.avg("rating").alias("avg_rating"),
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
-        F.min("rated_at").alias("first_rated_at"),
-        F.max("rated_at").alias("last_rated_at"),
+        F.sum("rating").alias("s"),
+        F.min("rating").alias("lo"),
+        F.max("rating").alias("hi"),
+        F.min("rated_at").alias("first"),
+        F.max("rated_at").alias("last"),
+    )
+    return pairs.groupBy("profile_id").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.sum("n_ratings").cast("bigint").alias("n_ratings"),
+        F.count(F.when(F.col("n_ratings") > 0, F.lit(1))).alias("n_raters"),
+        F.try_divide(F.sum("s"), F.sum("n_ratings").cast("double")).alias("avg_rating"),
+        F.min("lo").alias("min_rating"),
+        F.max("hi").alias("max_rating"),
+        F.min("first").alias("first_rated_at"),
+        F.max("last").alias("last_rated_at"),
     )
 
 
