@@ -309,10 +309,11 @@ def wine_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wine_duplicate_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of distinct sample ids sharing every measurement and the score."""
-    df = wine_samples(spark, tables_dir).distinct()
     keys = [*FEATURES, "quality"]
-    groups = df.groupBy(*keys).agg(
-        F.min("sample_id").alias("first_sample_id"), F.count_distinct("sample_id").alias("n_samples")
+    # Distinct (measurements, sample_id) first; each group then counts its ids.
+    ids = wine_samples(spark, tables_dir).select(*keys, "sample_id").distinct()
+    groups = ids.groupBy(*keys).agg(
+        F.min("sample_id").alias("first_sample_id"), F.count(F.lit(1)).alias("n_samples")
     )
     return groups.where(F.col("n_samples") >= 2).select("first_sample_id", "n_samples", "quality")
 
