@@ -64,3 +64,11 @@ def test_per_request_top_k_is_limited_before_shuffle(spark, sf0001):
     assert [r["profile_id"] for r in rows if r["member_id"] == 1] == [29, 28, 27]
     assert [r["profile_id"] for r in rows if r["member_id"] == 2] == [0, 1, 2]
     assert top.where(F.col("rank") > 3).count() == 0
+
+
+@pytest.mark.parametrize(
+    "query", [ratings.profile_rating_summary, members.member_gender_conflicts, wine.wine_duplicate_measurements],
+    ids=lambda q: q.__name__,
+)
+def test_distinct_counts_without_row_expansion(spark, sf0001, query):
+    assert "Expand" not in _plan(query(spark, sf0001))
