@@ -146,6 +146,16 @@ def churn_rate_by_service_calls(spark: SparkSession, tables_dir: str) -> DataFra
     ).withColumn("churn_rate", F.col("n_churn") / F.col("n"))
 
 
+def churn_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate per state over distinct subscribers, the location view the model drops."""
+    raw = subscribers(spark, tables_dir)
+    rows = raw.select("subscriber_id", "state", "churn").distinct()
+    return rows.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("churn"), F.lit(1))).alias("n_churn"),
+    ).withColumn("churn_rate", F.col("n_churn") / F.col("n"))
+
+
 def _main_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_subscribers(subscribers(spark, tables_dir)).valid.where(F.col("batch") == "main")
 

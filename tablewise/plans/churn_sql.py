@@ -52,6 +52,13 @@ SELECT customer_service_calls, CAST(count(*) AS BIGINT) AS n,
 FROM (SELECT DISTINCT * FROM subscribers) GROUP BY customer_service_calls
 """
 
+CHURN_RATE_BY_STATE_SQL = """
+SELECT state, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE churn) AS BIGINT) AS n_churn,
+       CAST(count(*) FILTER (WHERE churn) AS DOUBLE) / count(*) AS churn_rate
+FROM (SELECT DISTINCT * FROM subscribers) GROUP BY state
+"""
+
 SUBSCRIBER_FLAG_ERRORS_SQL = """
 WITH l AS (
   SELECT subscriber_id, 'international_plan' AS column_name, international_plan AS value FROM subscribers
