@@ -30,16 +30,18 @@ def _split(checked: DataFrame, row_cols: list[str]) -> Parsed:
     return Parsed(rows, quarantine, checked)
 
 
-def write_parsed(parsed: Parsed, path: str) -> Parsed:
+def write_parsed(parsed: Parsed, path: str, mode: str = "errorifexists") -> Parsed:
     """Write parsed rows and quarantined lines in one pass; return both read back.
 
     Every line is parsed once, in one projection: the checked lines are
     written partitioned by status (``path/status=valid`` and
     ``path/status=quarantine``), so no filter re-evaluates the parse.
+    ``mode`` is "errorifexists" for job outputs; a micro-batch replaying its
+    own folder passes "overwrite".
     """
     spark = parsed.checked.sparkSession
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
-    parsed.checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
+    parsed.checked.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(path)
 
     def part(name: str, like: DataFrame) -> DataFrame:
         try:

@@ -19,9 +19,9 @@ from tablewise.operators.validate import validate_subscribers
 from tablewise.plans import churn
 from tablewise.plans.ratings import merge_current
 from tablewise.session import run_dir
-from tablewise.sources.lines import parse_member_lines, parse_rating_lines
+from tablewise.sources.lines import parse_member_lines, parse_rating_lines, write_parsed
 from tablewise.sources.tables import read_table_stream
-from tablewise.streaming.common import read_batches, run_to_completion, write_batch
+from tablewise.streaming.common import batch_path, read_batches, run_to_completion, write_batch
 
 # ---------------------------------------------------------------------------
 # Current ratings
@@ -117,7 +117,9 @@ def daily_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Text ingest
 
-_RATING_ROWS = "line_no bigint, user_id bigint, profile_id bigint, rating double"
+_RATING_LINES = (
+    "line_no bigint, line string, user_id bigint, profile_id bigint, rating double, reason string, status string"
+)
 
 
 def rating_lines_stream_ingest(spark: SparkSession, source: str, out_dir: str | None = None,
@@ -127,12 +129,18 @@ def rating_lines_stream_ingest(spark: SparkSession, source: str, out_dir: str |
     stream = read_table_stream(spark, source, "rating_lines", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_rating_lines(batch)
-        write_batch(parsed.rows, out, "ratings", batch_id)
-        write_batch(parsed.quarantine, out, "quarantine", batch_id)
+        # Each line is parsed once; rows and quarantine land in status folders of the batch.
+        write_parsed(parse_rating_lines(batch), batch_path(out, "lines", batch_id), mode="overwrite")
 
     run_to_completion(stream, handle, f"{out}/_checkpoint")
-    return read_batches(spark, out, "ratings", _RATING_ROWS).drop("batch_id")
+    checked = read_batches(spark, out, "lines", _RATING_LINES)
+    return checked.where(F.col("status") == "valid").select("line_no", "user_id", "profile_id", "rating")
+
+
+def rating_lines_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined lines written by :func:`rating_lines_stream_ingest` in ``out_dir``."""
+    checked = read_batches(spark, out_dir, "lines", _RATING_LINES)
+    return checked.where(F.col("status") == "quarantine").select("line_no", "line", "reason")
 
 
 # ---------------------------------------------------------------------------
@@ -224,6 +232,7 @@ __all__ = [
     "daily_table",
     "member_gender_stream_upsert",
     "rating_lines_stream_ingest",
+    "rating_lines_stream_quarantine",
     "ratings_daily_stream_counts",
     "ratings_stream_upsert",
     "train_churn_model",

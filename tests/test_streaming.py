@@ -73,7 +73,9 @@ def test_rating_lines_stream_exactly_once(spark, sf001, scratch):
     jobs.rating_lines_stream_ingest(spark, source, out)
     _deliver(files, source, 1, len(files))
     result = jobs.rating_lines_stream_ingest(spark, source, out)
-    _same(result, ratings.parsed_rating_lines(spark, sf001).rows)
+    parsed = ratings.parsed_rating_lines(spark, sf001)
+    _same(result, parsed.rows)
+    _same(jobs.rating_lines_stream_quarantine(spark, out), parsed.quarantine)
 
 
 def test_member_stream_late_lines_never_win(spark, sf001, scratch):
