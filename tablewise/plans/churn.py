@@ -156,6 +156,15 @@ def churn_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("churn_rate", F.col("n_churn") / F.col("n"))
 
 
+def churn_rate_by_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn rate per combination of the two plan flags over valid subscribers (flags normalised)."""
+    valid = validate_subscribers(subscribers(spark, tables_dir)).valid
+    return valid.groupBy("international_plan", "voice_mail_plan").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("churn"), F.lit(1))).alias("n_churn"),
+    ).withColumn("churn_rate", F.col("n_churn") / F.col("n"))
+
+
 def _main_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_subscribers(subscribers(spark, tables_dir)).valid.where(F.col("batch") == "main")
 

@@ -103,3 +103,11 @@ SUBSCRIBER_PREVIEW_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY subscriber_id) AS INTEGER) AS row_number, *
 FROM (SELECT DISTINCT * FROM subscribers) ORDER BY subscriber_id LIMIT 5
 """
+
+CHURN_RATE_BY_PLAN_SQL = f"""
+WITH {VALID_SUBSCRIBERS_CTE}
+SELECT international_plan, voice_mail_plan, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE churn) AS BIGINT) AS n_churn,
+       CAST(count(*) FILTER (WHERE churn) AS DOUBLE) / count(*) AS churn_rate
+FROM valid GROUP BY international_plan, voice_mail_plan
+"""

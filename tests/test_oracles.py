@@ -26,6 +26,7 @@ CASES = [
     (churn.churn_class_counts, churn_sql.CHURN_CLASS_COUNTS_SQL),
     (churn.churn_rate_by_service_calls, churn_sql.CHURN_RATE_BY_SERVICE_CALLS_SQL),
     (churn.churn_rate_by_state, churn_sql.CHURN_RATE_BY_STATE_SQL),
+    (churn.churn_rate_by_plan, churn_sql.CHURN_RATE_BY_PLAN_SQL),
     (churn.subscriber_flag_errors, churn_sql.SUBSCRIBER_FLAG_ERRORS_SQL),
     (churn.subscriber_split_80_20, churn_sql.SUBSCRIBER_SPLIT_80_20_SQL),
     (churn.churn_stratified_sample, churn_sql.CHURN_STRATIFIED_SAMPLE_SQL),
