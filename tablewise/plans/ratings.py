@@ -205,6 +205,28 @@ def validation_error(f: Fitted) -> DataFrame:
     )
 
 
+# Rater activity bands: train ratings per rater, as [lower, upper) bounds.
+ACTIVITY_BANDS = ((1, 5), (5, 20), (20, 100), (100, None))
+
+
+def als_validation_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation RMSE of the factor model per band of rater activity (train ratings per rater)."""
+    f = _fitted(spark, tables_dir)
+    activity = f.train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_train_n"))
+    band = None
+    for lo, hi in ACTIVITY_BANDS:
+        label = f"{lo}+" if hi is None else f"{lo}-{hi - 1}"
+        cond = F.col("_train_n") >= lo if hi is None else (F.col("_train_n") >= lo) & (F.col("_train_n") < hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    scored = validation_predictions(f).join(activity, "user_id")
+    err = F.col("rating") - F.col("prediction")
+    return scored.groupBy(band.alias("activity_band")).agg(
+        F.min("_train_n").cast("bigint").alias("min_train_ratings"),
+        F.count(F.lit(1)).alias("n_scored"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+    )
+
+
 def als_validation_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the factor model over scored rows, with coverage."""
     return validation_error(_fitted(spark, tables_dir))

@@ -115,3 +115,10 @@ def test_out_of_range_ids_round_trip(spark):
     assert users == sorted({r[0] for r in rows}) and items == sorted({r[1] for r in rows})
     index = {r["user_id"]: r["_idx"] for r in factors.outside_index(train.select("user_id"), "user_id").collect()}
     assert set(index) == {-5, 2**31, 2**40} and sorted(index.values()) == [-3, -2, -1]
+
+
+def test_validation_by_activity_covers_scored_rows(spark, sf001, fitted):
+    bands = ratings.als_validation_by_activity(spark, sf001).collect()
+    err = ratings.validation_error(fitted).collect()[0]
+    assert sum(b["n_scored"] for b in bands) == err["n_scored"]
+    assert all(b["rmse"] >= 0 and b["activity_band"] is not None for b in bands)
