@@ -63,3 +63,23 @@ def test_import_and_run(spark, scratch):
     latest = {r["member_id"]: r["gender"] for r in members.latest_genders(spark, tables).collect()}
     assert latest == {1: "M", 2: "M", 3: "F"}
     assert flowers.points(spark, tables).count() == 2
+
+
+def test_outputs_never_replace_existing_data(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tablewise.session import write_table
+
+    target = os.path.join(scratch, "kept")
+    write_table(spark.range(3), target)
+    with pytest.raises(AnalysisException):
+        write_table(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+    raw = os.path.join(scratch, "raw2")
+    os.makedirs(raw)
+    lines = _write(raw, "ratings.dat", ["1,2,7"])
+    tables = os.path.join(scratch, "tables2")
+    import_files(spark, tables, ratings=lines)
+    with pytest.raises(AnalysisException):
+        import_files(spark, tables, ratings=lines)
