@@ -8,8 +8,6 @@ lazy: Catalyst pushes filters and column pruning into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -127,9 +125,6 @@ def read_table_stream(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-
-
-    single = os.path.join(source, f"{name}.parquet")
-    if os.path.isfile(single):
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    # One filter for both layouts, on any storage: the table's own file or part files.
+    reader = reader.option("pathGlobFilter", f"{{{name}.parquet,part-*}}")
     return reader.parquet(source)
