@@ -120,8 +120,8 @@ def read_table_stream(
 
     ``source`` is either the folder holding ``name.parquet`` (the layout of the
     batch tables) or a folder of Parquet part files (named ``part-*``, as Spark
-    writes them) that keeps receiving new
-    files.  File streams need a fixed schema; inference is off by design.
+    writes them) that keeps receiving new files.  File streams need a fixed
+    schema; inference is off by design.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
