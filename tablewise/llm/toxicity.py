@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .common import fold, slices, table
 
 #: About so many labelled documents are learned from.
-LABELLED_TEXTS = 5000
+LABELLED_TEXTS = 8000
 
 #: Features count if so many of those documents hold them.
 SEEN_IN = 5
@@ -99,16 +99,21 @@ class ToxicityModel:
         self.weights, self.bias = weights, bias
 
     @classmethod
-    def fit(cls, texts: list[str], labels: np.ndarray, steps: int = 100) -> ToxicityModel:
-        words, sentences, documents, known = Bags().read(texts, 1 << 62)
-        words, sentences = distinct_words(words, sentences)
+    def fit(cls, texts: list[str], labels: np.ndarray, steps: int = 150) -> ToxicityModel:
+        bags, parts, read, before = Bags(), [], 0, 0
+        for i, j in slices(np.fromiter(map(len, texts), np.int64, len(texts)), CHUNK_BYTES):
+            words, sentences, documents, _ = bags.read(texts[i:j], 1 << 62)
+            parts.append((*distinct_words(words, sentences + before), documents + read))
+            read, before = j, before + len(documents)
+        words, sentences, documents = map(np.concatenate, zip(*parts))
+        known = bags.features
         filled = np.unique(sentences)
         buckets, inverse = np.unique(np.array(known), return_inverse=True)
         inverse = inverse.reshape(-1, 4)
         theta, squares = np.zeros(len(buckets)), np.full(len(buckets), 1e-8)
         share = labels.mean()
         bias = np.log(max(share, 1e-3) * len(texts) / len(filled))
-        balance = np.where(labels == 1, 1 / np.sqrt(max(share, 1e-9)), 1.0)
+        balance = np.where(labels == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
         seen_in = np.unique(np.repeat(documents[sentences], 4) * len(buckets) + inverse[words].ravel()) % len(buckets)
         rare = np.bincount(seen_in, minlength=len(buckets)) < SEEN_IN
         momentum = np.zeros(len(buckets))
@@ -123,7 +128,7 @@ class ToxicityModel:
             slope[filled] = pull[documents[filled]] / (1 + np.exp(-logits))
             bias -= 0.5 * np.tanh(slope.sum() / len(texts))
             by_word = np.bincount(words, slope[sentences], minlength=len(known))
-            gradient = np.bincount(inverse.ravel(), np.repeat(by_word, 4), minlength=len(buckets)) / len(texts) + 3e-4 * theta
+            gradient = np.bincount(inverse.ravel(), np.repeat(by_word, 4), minlength=len(buckets)) / len(texts) + 1e-4 * theta
             momentum = 0.9 * momentum + 0.1 * gradient
             squares = 0.99 * squares + 0.01 * gradient**2
             theta -= 0.1 * momentum / (1 - 0.9 ** (step + 1)) / (np.sqrt(squares / (1 - 0.99 ** (step + 1))) + 1e-6)
