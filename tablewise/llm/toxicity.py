@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from .common import fold, slices, table
 
 #: About so many labelled documents are learned from.
-LABELLED_TEXTS = 8000
+LABELLED_TEXTS = 5000
 
-#: Features count if so many of those documents hold them.
+#: Features count if their words occur so often, once for each document.
 SEEN_IN = 5
 
 #: Hash buckets of word features.
@@ -107,6 +107,7 @@ class ToxicityModel:
             read, before = j, before + len(documents)
         words, sentences, documents = map(np.concatenate, zip(*parts))
         known = bags.features
+        del bags, parts
         filled = np.unique(sentences)
         buckets, inverse = np.unique(np.array(known), return_inverse=True)
         inverse = inverse.reshape(-1, 4)
@@ -114,8 +115,8 @@ class ToxicityModel:
         share = labels.mean()
         bias = np.log(max(share, 1e-3) * len(texts) / len(filled))
         balance = np.where(labels == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
-        seen_in = np.unique(np.repeat(documents[sentences], 4) * len(buckets) + inverse[words].ravel()) % len(buckets)
-        rare = np.bincount(seen_in, minlength=len(buckets)) < SEEN_IN
+        uses = np.bincount(np.unique(documents[sentences] * len(known) + words) % len(known), minlength=len(known))
+        rare = np.bincount(inverse.ravel(), np.repeat(uses, 4), minlength=len(buckets)) < SEEN_IN
         momentum = np.zeros(len(buckets))
         for step in range(steps):
             value = theta[inverse].sum(1)
