@@ -51,41 +51,38 @@ def first_fit_decreasing(sizes: list[int], room: int) -> list[list[int]]:
 def pack(sizes: list[int], room: int) -> list[list[Piece]]:
     """Sequences of pieces that cover documents of the given sizes once, with little padding.
 
-    Every sequence but those of the last, part-filled bin is filled to
-    ``room`` as far as cutting allows.  That bin is cut into sequences whose
-    lengths are powers of two.
+    The emptiest bins are cut up to fill the others to ``room``.  What is left,
+    less than one sequence, is cut into sequences whose lengths are powers of
+    two.
     """
     full = [[(d, start, room)] for d, size in enumerate(sizes) for start in range(0, size - room + 1, room)]
     rest = [(d, size - size % room, size % room) for d, size in enumerate(sizes) if size % room]
     bins = [[rest[i] for i in b] for b in first_fit_decreasing([p[2] for p in rest], room)]
     bins.sort(key=lambda b: -sum(p[2] for p in b))
     free = [room - sum(p[2] for p in b) for b in bins]
-    gaps, at = sum(free), 0
-    while bins and gaps - free[-1] >= room - free[-1]:
-        gaps -= room
+    at, left = 0, []
+    while bins and free[-1]:
         free.pop()
         for doc, start, length in bins.pop():
-            while length:
-                while not free[at]:
-                    at += 1
+            while length and at < len(bins):
                 cut = min(length, free[at])
-                bins[at].append((doc, start, cut))
+                if cut:
+                    bins[at].append((doc, start, cut))
                 free[at] -= cut
                 start, length = start + cut, length - cut
-    last: list[list[Piece]] = []
-    if bins and free[-1]:
-        size = room - free[-1]
-        powers = [1 << k for k in range(size.bit_length() - 1, -1, -1) if size >> k & 1]
-        sequence: list[Piece] = []
-        for doc, start, length in bins.pop():
-            while length:
-                cut = min(length, powers[0])
-                sequence.append((doc, start, cut))
-                start, length, powers[0] = start + cut, length - cut, powers[0] - cut
-                if not powers[0]:
-                    last.append(sequence)
-                    sequence = []
-                    powers.pop(0)
+                at += not free[at]
+            if length:
+                left.append((doc, start, length))
+    size = sum(p[2] for p in left)
+    powers = [1 << k for k in range(size.bit_length() - 1, -1, -1) if size >> k & 1]
+    last: list[list[Piece]] = [[] for _ in powers]
+    at = 0
+    for doc, start, length in left:
+        while length:
+            cut = min(length, powers[at])
+            last[at].append((doc, start, cut))
+            start, length, powers[at] = start + cut, length - cut, powers[at] - cut
+            at += not powers[at]
     return full + bins + last
 
 
