@@ -52,6 +52,21 @@ def node_of(own: np.ndarray) -> int:
     return xxh3_64_intdigest(own.tobytes()) >> 1
 
 
+def bit_sketch(own: np.ndarray) -> bytes:
+    """Parity of the elements that fall on each bit, with about one bit for each element (a power of two, 64 at least)."""
+    bits = 1 << max(6, len(own).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def least_difference(first: bytes, second: bytes) -> int:
+    """Bits in which two sketches differ: the two sets differ in at least so many elements.
+
+    The longer sketch is first folded to the length of the shorter.
+    """
+    x, y = sorted((np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
+
+
 def bands() -> Iterator[tuple[int, int, int]]:
     """Bands of set sizes: first size, first size of the next band, and most elements not shared by linked sets.
 
@@ -158,6 +173,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
             for nodes, texts in rows(batch, CHUNK_BYTES, "node", "text"):
                 yield pa.RecordBatch.from_pydict({"node": nodes, "own": [shingles(t).tobytes() for t in texts]})
 
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = map(least_difference, batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+            apart = np.fromiter(apart, np.int64, len(batch))
+            keep = 7 * apart <= batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(keep))
+
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -168,9 +190,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= 75 * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    size = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("doc_id").alias(f"doc_{name}"))
-    pairs = pairs.join(size("a"), "a").join(size("b"), "b").where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    pairs = materialised(pairs, "shingle_pairs")
+    size = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("doc_id").alias(f"doc_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    sized = pairs.join(size("a"), "a").join(size("b"), "b").where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+    pairs = materialised(sized.mapInArrow(near, "a long, b long, doc_a long, doc_b long"), "shingle_pairs")
     side = lambda name: pairs.select(F.col(name).alias("node"), F.col(f"doc_{name}").alias("doc_id"))
     wanted = side("a").union(side("b")).distinct()
     found = docs.select("doc_id", text_bytes().alias("text")).join(wanted, "doc_id").select("node", "text")
@@ -201,21 +223,30 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
 
 
-def _cross_pairs(meetings: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of large groups that the links found so far leave in different components."""
+def _cross_pairs(meetings: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of large groups that the links found so far leave in different components, and whose sketches are near."""
 
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = _gathered(batches)
-        for own, root in _runs(columns[0], columns[1], columns[2]) if columns else ():
+        held = list(batches)
+        if not held:
+            return
+        whole = pa.Table.from_batches(held).sort_by([("key", "ascending"), ("node", "ascending")])
+        keys, nodes, roots, sizes = (whole.column(name).to_numpy() for name in ("key", "node", "root", "n_shingles"))
+        sketches = np.array([np.frombuffer(x, np.uint64) for x in whole.column("sketch").to_pylist()] + [None], object)[:-1]
+        for own, root, size, bits in _runs(keys, nodes, roots, sizes, sketches):
             if (root == root[0]).all():
                 continue
+            words = min(map(len, bits))
+            folded = np.stack([np.bitwise_xor.reduce(x.reshape(-1, words)) for x in bits])
             for i in range(len(own) - 1):
-                others = own[i + 1 :][root[i + 1 :] != root[i]]
+                differ = np.bitwise_count(folded[i + 1 :] ^ folded[i]).sum(1, dtype=np.int64)
+                others = own[i + 1 :][(root[i + 1 :] != root[i]) & (7 * differ <= size[i + 1 :] + size[i])]
                 if len(others):
                     yield pa.RecordBatch.from_pydict({"a": np.full(len(others), own[i]), "b": others})
 
-    members = meetings.where("key is not null").select("key", F.col("a").alias("node")).join(roots, "node", "left")
-    members = members.select("key", "node", F.coalesce("root", "node").alias("root"))
+    members = meetings.where("key is not null").select("key", F.col("a").alias("node"))
+    members = members.join(sets.select("node", "n_shingles", "sketch"), "node").join(roots, "node", "left")
+    members = members.select("key", "node", F.coalesce("root", "node").alias("root"), "n_shingles", "sketch")
     return members.repartition("key").mapInArrow(apart, "a long, b long").distinct()
 
 
@@ -235,17 +266,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 nodes = [node_of(own) if len(own) else None for own in sets]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(doc_ids, pa.int64()), "n_shingles": pa.array(map(len, sets), pa.int64()), "node": pa.array(nodes, pa.int64()),
+                    "sketch": pa.array(map(bit_sketch, sets), pa.binary()),
                 })
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    all_sets = docs.select("doc_id", text_bytes().alias("text")).mapInArrow(described, "doc_id long, n_shingles long, node long")
+    all_sets = docs.select("doc_id", text_bytes().alias("text")).mapInArrow(described, "doc_id long, n_shingles long, node long, sketch binary")
     all_sets = materialised(all_sets, "shingle_counts")
-    sets = all_sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    first = [F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")]
+    sets = materialised(all_sets.where("node is not null").groupBy("node").agg(*first), "shingle_nodes")
     meetings = _meetings(docs)
     pairs = meetings.where("b is not null").select("a", "b").distinct()
     links = _verified(pairs, sets, docs)
     roots = components(links)
-    crossing = _cross_pairs(meetings, roots).join(pairs, ["a", "b"], "left_anti")
+    crossing = _cross_pairs(meetings, roots, sets).join(pairs, ["a", "b"], "left_anti")
     crossing = materialised(crossing, "shingle_crossings")
     if not crossing.isEmpty():
         roots = components(links.union(_verified(crossing, sets, docs)))
