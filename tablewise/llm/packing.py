@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from .common import rows, table, tokenizer_file
 from .pieces import encode_documents
 
-#: Bytes of text in one group: about three thousand documents of usual length.
-GROUP_BYTES = 8 << 20
+#: Bytes of text in one group: over a thousand documents of usual length.
+GROUP_BYTES = 4 << 20
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 

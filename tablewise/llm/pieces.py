@@ -10,6 +10,8 @@ from itertools import chain, repeat
 
 import numpy as np
 
+from .common import slices
+
 #: Unicode white space, without the four separators that only Python counts as such.
 SPACE = r" \t-\r\x85\xa0  -     　"
 
@@ -18,7 +20,10 @@ SPACE = r" \t-\r\x85\xa0  -     　"
 PIECE = re.compile(rf"[{SPACE}]*[^\W_]+|[{SPACE}]*(?:[^\w{SPACE}]|_)+[^\W_]*|[{SPACE}]+")
 
 #: Pieces that a task remembers. Further ones are encoded again whenever they occur.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+
+#: Characters of text that are cut into pieces at a time.
+CHUNK_CHARS = 1 << 20
 
 
 class PieceEncoder:
@@ -80,6 +85,8 @@ def encoder(path: str) -> PieceEncoder:
 
 def encode_documents(texts: list[str], path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each followed by ``end_id``, and where each text's ids begin (with the total last)."""
-    ids, counts = encoder(path).encode(texts)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    parts = [encoder(path).encode(texts[i:j]) for i, j in slices(sizes, CHUNK_CHARS)]
+    ids, counts = map(np.concatenate, zip(*parts))
     ends = np.cumsum(counts)
     return np.insert(ids, ends, np.uint32(end_id)), np.concatenate([[0], ends + np.arange(1, len(texts) + 1)])
