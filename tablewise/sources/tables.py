@@ -8,6 +8,7 @@ lazy: Catalyst pushes filters and column pruning into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -104,6 +105,17 @@ def check_schema(df: DataFrame, expected: StructType, name: str = "table") -> Da
     return df.select(*[f.name for f in expected.fields])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any storage that Spark can read."""
+    try:
+        spark.read.schema("value int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` and check its schema."""
     df = spark.read.parquet(table_path(tables_dir, name))
@@ -118,14 +130,14 @@ def read_table_stream(
 ) -> DataFrame:
     """Read table ``name`` as a stream with its fixed schema.
 
-    ``source`` is either the folder holding ``name.parquet`` (the layout of the
-    batch tables) or a folder of Parquet part files (named ``part-*``, as Spark
-    writes them) that keeps receiving new files.  File streams need a fixed
-    schema; inference is off by design.
+    ``source`` is either the folder holding ``name.parquet`` (one file or a
+    folder of files, as for the batch tables), or a folder that keeps receiving
+    new Parquet files under any names.  File streams need a fixed schema;
+    inference is off by design.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    # One filter for both layouts, on any storage: the table's own file or part files.
-    reader = reader.option("pathGlobFilter", f"{{{name}.parquet,part-*}}")
-    return reader.parquet(source)
+    # As a glob pattern, the path stands for a single file as well as for a folder.
+    table = path_exists(spark, table_path(source, name))
+    return reader.parquet(f"{source.rstrip('/')}/{{{name}}}.parquet" if table else source)

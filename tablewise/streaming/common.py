@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewise.sources.tables import path_exists
+
 
 def batch_path(out_dir: str, table: str, batch_id: int) -> str:
     """Folder of one micro-batch's share of ``table``."""
@@ -26,14 +26,9 @@ def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int, partitio
 def read_batches(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """All micro-batch shares of ``table`` (empty when no batch wrote any)."""
     root = f"{out_dir}/{table}"
-    local = root.removeprefix("file:")
-    if "://" not in local and not os.path.isdir(local):
-        return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(f"{schema}, batch_id long").parquet(root)
-    except AnalysisException:
-        # Remote storage: the folder does not exist until a batch writes to it.
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id long").parquet(root)
 
 
 def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

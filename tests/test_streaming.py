@@ -116,3 +116,16 @@ def test_churn_stream_restart_reuses_its_model(spark, sf0001, scratch):
     result = jobs.churn_stream_scoring(spark, source, out, tables_dir=sf0001)
     assert os.listdir(os.path.join(out, "model")) == first
     assert result.count() == churn.labeled_examples(churn._model_rows(spark, sf0001)).count()
+
+
+def test_stream_reads_every_layout(spark, sf0001, scratch):
+    expected = ratings.ratings_upsert(spark, sf0001)
+    table = spark.read.parquet(os.path.join(sf0001, "profile_ratings.parquet"))
+    folder = os.path.join(scratch, "tables")
+    table.repartition(3).write.parquet(os.path.join(folder, "profile_ratings.parquet"))
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for i, name in enumerate(f for f in os.listdir(os.path.join(folder, "profile_ratings.parquet")) if f.endswith(".parquet")):
+        shutil.copy(os.path.join(folder, "profile_ratings.parquet", name), os.path.join(feed, f"arrived-{i}.parquet"))
+    for i, source in enumerate((sf0001, folder, feed)):
+        _same(jobs.ratings_stream_upsert(spark, source, os.path.join(scratch, f"layout{i}")), expected)
