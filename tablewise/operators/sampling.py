@@ -59,18 +59,15 @@ def class_counts(df: DataFrame, label: str) -> dict[object, int]:
     return {row[label]: row["count"] for row in counts}
 
 
-def balanced_fractions(counts: Mapping[object, int]) -> dict[object, float]:
-    """Per-class keep rate m/c, m being the smallest class count."""
-    if not counts:
-        return {}
-    m = min(counts.values())
-    return {k: (m / c if c else 0.0) for k, c in counts.items()}
-
-
 def balance_classes(df: DataFrame, label: str, keys: Sequence[str], seed: int) -> DataFrame:
     """Downsample every class to about the size of the smallest one.
 
-    The class counts are one small aggregation; the sample itself is a
-    per-row filter, so the smallest class is kept whole and nothing shuffles.
+    Each row meets its class's count in a join, so there may be any number of
+    classes; the smallest is kept whole.
     """
-    return stratified_sample(df, label, balanced_fractions(class_counts(df, label)), keys, seed)
+    counts = df.groupBy(F.col(label).alias("_class")).agg(F.count(F.lit(1)).alias("_n"))
+    least = counts.agg(F.min("_n")).first()[0]
+    if least is None:
+        return df
+    sized = df.join(counts, F.col(label).eqNullSafe(F.col("_class")))
+    return sized.where(uniform(seed, *keys) < F.lit(float(least)) / F.col("_n")).select(df.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.hashing import uniform
 from tablewise.operators import metrics, profile, sampling, trees
-from tablewise.operators.features import pack_features
+from tablewise.operators.features import categorical_metadata, pack_features
 from tablewise.operators.validate import SUBSCRIBER_FLAGS, validate_subscribers, write_validated
 from tablewise.session import report, run_dir, write_table
 from tablewise.sources.tables import read_table
@@ -118,7 +118,8 @@ def subscriber_model_table(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def labeled_examples(rows: DataFrame) -> DataFrame:
     """``(subscriber_id, batch, label, features)`` from modelling rows."""
-    return rows.select("subscriber_id", "batch", F.col("churn").alias("label"), pack_features(FEATURES).alias("features"))
+    features = pack_features(FEATURES).alias("features", metadata=categorical_metadata(FEATURES, CATEGORICAL))
+    return rows.select("subscriber_id", "batch", F.col("churn").alias("label"), features)
 
 
 def churn_labeled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,16 +20,11 @@ log = logging.getLogger("tablewise")
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for job outputs.
 
-    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set;
-    otherwise a ``tablewise`` folder under ``spark.sql.warehouse.dir``, the
-    session's table location.
+    It is ``spark.checkpoint.dir``, or else the context's checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-        path = f"{warehouse.rstrip('/')}/tablewise-work"
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return path.rstrip("/")
 
 

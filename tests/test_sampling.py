@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from tablewise.operators.sampling import balance_classes
 from tablewise.operators.validate import validate_subscribers
 from tablewise.plans import churn, wine
 
@@ -63,3 +64,8 @@ def test_pruned_columns_drop_charges(spark, sf001):
         assert not rows[f"total_{period}_charge"]["kept"]
         assert rows[f"total_{period}_charge"]["dropped_for"] == f"total_{period}_minutes"
     assert all(r["kept"] == (r["dropped_for"] is None) for r in rows.values())
+
+
+def test_balancing_takes_any_number_of_classes(spark):
+    rows = spark.range(60_000).selectExpr("id", "id % 20000 as label")
+    assert balance_classes(rows, "label", ["id"], 1).count() == 60_000
