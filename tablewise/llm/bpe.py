@@ -29,9 +29,6 @@ BLOCK_BYTES = 16 << 20
 #: Buckets of the rank map.
 BUCKETS = 1 << 15
 
-#: Sorts after the signs of all tokens.
-NO_MERGE = "￿"
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a .tiktoken file."""
@@ -40,13 +37,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def rank_map(ranks: dict[bytes, int]) -> Column:
-    """Literal map from each pair of signs that can merge to the sign of the merged token, in hashed buckets."""
+    """Literal map from each pair of signs that can merge to the merged token's sign and the pair, in hashed buckets."""
     buckets: list[dict[str, str]] = [{} for _ in range(BUCKETS)]
     for token, rank in ranks.items():
         for i in range(1, len(token)):
             a, b = ranks.get(token[:i]), ranks.get(token[i:])
             if a is not None and b is not None:
-                buckets[((a + 1) * 31 + (b + 1) * 8191) % BUCKETS][chr(a + 1) + chr(b + 1)] = chr(rank + 1)
+                buckets[((a + 1) * 31 + (b + 1) * 8191) % BUCKETS][chr(a + 1) + chr(b + 1)] = chr(rank + 1) + chr(a + 1) + chr(b + 1)
     return F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False)), "array<map<string,string>>")
 
 
@@ -59,19 +56,18 @@ def merge_all(word: Column, merges: Column) -> Column:
 
     def candidate(pair: Column) -> Column:
         bucket = F.get(merges, (F.ascii(pair) * 31 + F.ascii(F.substring(pair, 2, 1)) * 8191) % BUCKETS)
-        return F.concat(F.coalesce(F.element_at(bucket, pair), F.lit(NO_MERGE)), pair)
+        return F.element_at(bucket, pair)
 
     def step(state: Column, _: Column) -> Column:
         word = state["word"]
-        pairs = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: candidate(F.substring(word, i, 2)))
-        # A transform over one element names the best pair, which is then worked out once.
-        merge = F.get(F.transform(F.array(F.array_min(pairs)), lambda best: merged(word, best)), 0)
-        return F.when(state["done"] | (F.length(word) < 2), state).otherwise(merge)
+        # What is used several times is an element of an array, so it is worked out once.
+        pairs = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: F.substring(word, i, 2))
+        best = F.array(F.array_min(F.transform(pairs, candidate)))
+        return F.when(state["done"], state).otherwise(F.get(F.transform(best, lambda own: merged(word, own)), 0))
 
     def merged(word: Column, best: Column) -> Column:
-        done = F.coalesce(best.startswith(NO_MERGE), F.lit(True))
-        new = F.when(done, word).otherwise(F.replace(word, F.substring(best, 2, 2), F.substring(best, 1, 1)))
-        return F.struct(new.alias("word"), done.alias("done"))
+        new = F.coalesce(F.replace(word, F.substring(best, 2, 2), F.substring(best, 1, 1)), word)
+        return F.struct(new.alias("word"), (best.isNull() | (F.length(new) < 2)).alias("done"))
 
     start = F.struct(word.alias("word"), (F.length(word) < 2).alias("done"))
     return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(word), F.lit(1))), start, step, lambda s: s["word"])
