@@ -74,7 +74,7 @@ def subscribers_validate(spark: SparkSession, tables_dir: str, out_dir: str | No
     valid, quarantine, _ = write_validated(validate_subscribers(raw), f"{out}/checked")
     totals = raw.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
     n_valid, n_bad = valid.count(), quarantine.count()
-    report("subscribers_validate", rows=totals, repeats=totals - n_valid - n_bad, valid=n_valid, invalid=n_bad)
+    report(spark, f"{out}/report", rows=totals, repeats=totals - n_valid - n_bad, valid=n_valid, invalid=n_bad)
     return valid
 
 

@@ -31,7 +31,7 @@ def flower_lines_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
     parsed, headers = _parsed(spark, tables_dir)
     out = out_dir or run_dir(spark, "flower_lines_ingest")
     points, quarantine, _ = write_parsed(parsed, f"{out}/lines")
-    report("flower_lines_ingest", headers=headers.count(), valid=points.count(), invalid=quarantine.count())
+    report(spark, f"{out}/report", headers=headers.count(), valid=points.count(), invalid=quarantine.count())
     return points
 
 
@@ -150,7 +150,7 @@ def flower_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     start_cost = clustering.costs(clustering.assign(pts, start)).collect()[0]
     probe_cluster, _, probe_distance = _probe_row(centres)
     report(
-        "flower_clustering_job",
+        spark, f"{out}/report",
         sum_distance=cost["sum_distance"],
         sum_squared_distance=cost["sum_squared_distance"],
         start_sum_squared_distance=start_cost["sum_squared_distance"],

@@ -313,7 +313,7 @@ def match_recommender_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     f = _fitted(spark, tables_dir, f"{out}/model")
     err = validation_error(f).collect()[0]
     counts = f.rows.groupBy("split").count().collect()
-    report("match_recommender_job", **{f"n_{r['split']}": r["count"] for r in counts},
+    report(spark, f"{out}/report", **{f"n_{r['split']}": r["count"] for r in counts},
            rmse=err["rmse"], coverage=err["coverage"])
     recs = recommend_for(f, genders, members.SAMPLE_REQUESTER, members.SAMPLE_WANTED)
     recs = recs.select(F.lit(members.SAMPLE_REQUESTER).cast("bigint").alias("requester_id"), "rank", "profile_id", "score")
@@ -358,7 +358,7 @@ def rating_lines_ingest(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Typed ratings from the text export; unreadable lines are quarantined and counted."""
     out = out_dir or run_dir(spark, "rating_lines_ingest")
     rows, quarantine, _ = write_parsed(parsed_rating_lines(spark, tables_dir), f"{out}/lines")
-    report("rating_lines_ingest", valid=rows.count(), invalid=quarantine.count())
+    report(spark, f"{out}/report", valid=rows.count(), invalid=quarantine.count())
     return rows
 
 
@@ -372,7 +372,7 @@ def text_ratings_recommender_job(spark: SparkSession, tables_dir: str, out_dir:
     f = fit_rating_model(rows)
     err = validation_error(f).collect()[0]
     counts = f.rows.groupBy("split").count().collect()
-    report("text_ratings_recommender_job", **{f"n_{r['split']}": r["count"] for r in counts},
+    report(spark, f"{out}/report", **{f"n_{r['split']}": r["count"] for r in counts},
            rmse=err["rmse"], coverage=err["coverage"])
     genders = members.latest_genders(spark, tables_dir)
     recs = recommend_for(f, genders, members.SAMPLE_REQUESTER, members.SAMPLE_WANTED)

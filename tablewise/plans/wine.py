@@ -40,7 +40,7 @@ def wine_samples_validate(spark: SparkSession, tables_dir: str, out_dir: str | N
     raw = wine_samples(spark, tables_dir)
     out = out_dir or run_dir(spark, "wine_samples_validate")
     valid, quarantine, _ = write_validated(validate_wine(raw), f"{out}/checked")
-    report("wine_samples_validate", valid=valid.count(), invalid=quarantine.count())
+    report(spark, f"{out}/report", valid=valid.count(), invalid=quarantine.count())
     return valid
 
 
@@ -95,7 +95,8 @@ def wine_feature_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     Reports test qualities that never occur in train (their label is null).
     """
     t = feature_transform(spark, tables_dir)
-    report("wine_feature_transform", unseen_test_qualities=t.unseen_test_qualities)
+    unseen = {f"unseen_quality_{i}": quality for i, quality in enumerate(t.unseen_test_qualities, 1)}
+    report(spark, f"{run_dir(spark, 'wine_feature_transform')}/report", unseen_test_qualities=len(unseen), **unseen)
     return t.rows.select("sample_id", "split", "quality", "label", "features")
 
 
@@ -270,7 +271,7 @@ def wine_quality_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
         ("tree", "test_rows", float(acc["n_test"])),
         ("tree", "accuracy", float(acc["accuracy"]) if acc["accuracy"] is not None else None),
     ]
-    report("wine_quality_job", unseen_test_qualities=len(q.unseen))
+    report(spark, f"{out}/counts", unseen_test_qualities=len(q.unseen))
     frame = spark.createDataFrame(rows, "model string, metric string, value double")
     return write_table(frame, f"{out}/report")
 

@@ -8,14 +8,11 @@ re-read, not a re-computation of the whole job.
 
 from __future__ import annotations
 
-import logging
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger("tablewise")
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared folder for job outputs.
@@ -44,6 +41,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def report(job: str, **counts: object) -> dict:
-    log.info("%s: %s", job, ", ".join(f"{k}={v}" for k, v in counts.items()))
-    return counts
+def report(spark: SparkSession, path: str, **measures: float | None) -> DataFrame:
+    """A small table at ``path`` with a row for each measure of a run: measure and value."""
+    rows = [(name, None if value is None else float(value)) for name, value in measures.items()]
+    return write_table(spark.createDataFrame(rows, "measure string, value double").coalesce(1), path)
