@@ -3,7 +3,9 @@
 Centroids come from a bounded sample, by splitting it evenly until all parts
 are small.  A neighbour graph over the centroids finds those next to a vector.
 Vectors near a boundary go to several lists.  A query visits the lists whose
-centroids are not much farther than its closest one.
+centroids are not much farther than its closest one.  How much farther is
+measured on the table itself: a few queries are compared with all vectors, and
+the lists that hold their true neighbours tell how far to go.
 """
 
 from __future__ import annotations
@@ -27,8 +29,11 @@ LIST_SIZE, LISTS = 200, 8192
 #: A vector is also put into lists at most so much farther than its closest one, up to so many lists in all.
 CLOSURE, COPIES = 1.15, 4
 
-#: A query visits lists at most so much farther than its closest one, up to so many.
-REACH, VISITS = 1.6, 32
+#: A query visits so many lists at least, and all within the distance ratio that finds this share of true neighbours.
+VISITS, RECALL = 32, 0.95
+
+#: Queries, at most, that the ratio is measured on.
+TRIALS = 256
 
 #: Rows of a list, and of its queries, that one task compares at a time. Longer lists are split.
 BLOCK = 4096
@@ -54,6 +59,12 @@ class CentroidGraph:
                 return best
             best = better
 
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Distances of each vector to every centroid."""
+        centroids = self.centroids.astype(np.float64)
+        gaps = (vectors**2).sum(1)[:, None] - 2 * vectors @ centroids.T + (centroids**2).sum(1)
+        return np.sqrt(np.maximum(gaps, 0))
+
     def _closest(self, vectors: np.ndarray, candidates: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         candidates = np.sort(candidates, 1)
         gaps = np.einsum("qcd,qcd->qc", d := self.centroids[candidates] - vectors[:, None], d)
@@ -108,21 +119,80 @@ def usable(vectors: DataFrame, key: str, column: str) -> DataFrame:
     return found.where(vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0))
 
 
-def _listed(vectors: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
-    """A row for each vector and each list within ``ratio`` of its closest one."""
+def _listed(vectors: DataFrame, graph: CentroidGraph) -> DataFrame:
+    """A row for each vector and each list that stores it."""
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
     def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 512):
                 part = batch.iloc[start : start + 512]
-                numbers, gaps = shared.value.search(np.stack(part["vector"].to_numpy()).astype(np.float32), most)
-                row, column = np.nonzero(gaps <= ratio * gaps[:, :1] + 1e-6)
+                numbers, gaps = shared.value.search(np.stack(part["vector"].to_numpy()).astype(np.float32), COPIES)
+                row, column = np.nonzero(gaps <= CLOSURE * gaps[:, :1] + 1e-6)
                 yield part.iloc[row].assign(list=numbers[row, column])
 
     return vectors.mapInPandas(lists, "vec_id long, vector array<double>, list long")
 
 
+def _visited(queries: DataFrame, graph: CentroidGraph, ratio: float) -> DataFrame:
+    """A row for each query and each list it visits: the closest ones, and all within ``ratio`` of the closest."""
+    shared = queries.sparkSession.sparkContext.broadcast(graph)
+
+    def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 64):
+                part = batch.iloc[start : start + 64]
+                gaps = shared.value.distances(np.stack(part["vector"].to_numpy()))
+                ordered = np.sort(gaps, 1)
+                least = ordered[:, min(VISITS, gaps.shape[1]) - 1]
+                row, column = np.nonzero(gaps <= np.maximum(least, ratio * ordered[:, 0] + 1e-6)[:, None])
+                yield part.iloc[row].assign(list=column)
+
+    return queries.mapInPandas(lists, "vec_id long, vector array<double>, list long")
+
+
+def true_neighbours(vectors: DataFrame, ids: np.ndarray, points: np.ndarray, k: int) -> DataFrame:
+    """trial (a row number of ``points``) and vec_id of the ``k`` nearest vectors, from comparing all."""
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, points))
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, points = shared.value
+        best, found = np.full((len(ids), k), np.inf), np.zeros((len(ids), k), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK):
+                part = batch.iloc[start : start + BLOCK]
+                own, stored = part["vec_id"].to_numpy(), np.stack(part["vector"].to_numpy())
+                gaps = (points**2).sum(1)[:, None] - 2 * points @ stored.T + (stored**2).sum(1)
+                gaps[ids[:, None] == own] = np.inf
+                gaps, own = np.hstack([best, gaps]), np.hstack([found, np.broadcast_to(own, gaps.shape)])
+                order = np.argpartition(gaps, k - 1, 1)[:, :k]
+                best, found = np.take_along_axis(gaps, order, 1), np.take_along_axis(own, order, 1)
+        trial, column = np.nonzero(np.isfinite(best))
+        yield pd.DataFrame({"trial": trial, "vec_id": found[trial, column], "gap": best[trial, column]})
+
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy("gap", "vec_id"))
+    found = vectors.mapInPandas(compared, "trial long, vec_id long, gap double")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("trial", "vec_id")
+
+
+def measured_ratio(vectors: DataFrame, queries: DataFrame, index: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """The distance ratio within which lists hold :data:`RECALL` of the true neighbours of some of the ``queries``."""
+    trials = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toPandas()
+    if trials.empty:
+        return 1.0
+    points = np.stack(trials["vector"].to_numpy())
+    true = true_neighbours(vectors, trials["vec_id"].to_numpy(), points, k)
+    # At most COPIES rows for each of the TRIALS * k neighbours.
+    held = index.select("vec_id", "list").join(F.broadcast(true), "vec_id").toPandas()
+    if held.empty:
+        return 1.0
+    gaps = graph.distances(points)
+    ratios = gaps / np.maximum(gaps.min(1, keepdims=True), 1e-9)
+    held["ratio"] = ratios[held["trial"], held["list"]]
+    needed = held.groupby(["trial", "vec_id"])["ratio"].min()
+    return float(np.quantile(needed, RECALL, method="higher"))
+
+
 def _block(key: str, blocks: str) -> F.Column:
     return F.pmod(F.xxhash64(key, F.lit(3)), F.col(blocks))
 
@@ -144,8 +214,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
     own_size = F.size("vector") == sizes["size"]
     usable_vectors = usable_vectors.where(own_size)
     graph = fit_centroids(usable_vectors, sizes["count"])
-    index = materialised(_listed(usable_vectors, graph, CLOSURE, COPIES), "posting_lists")
-    visits = materialised(_listed(usable(queries, key, column).where(own_size), graph, REACH, VISITS), "list_visits")
+    index = materialised(_listed(usable_vectors, graph), "posting_lists")
+    usable_queries = usable(queries, key, column).where(own_size)
+    ratio = measured_ratio(usable_vectors, usable_queries, index, graph, k)
+    visits = materialised(_visited(usable_queries, graph, ratio), "list_visits")
 
     # At most LISTS rows: how many blocks each list and its queries are split into.
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias(name))
@@ -159,12 +231,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec
         if len(asked) and len(stored):
             stored = stored.sort_values("vec_id")
             ids, points = stored["vec_id"].to_numpy(), np.stack(stored["vector"].to_numpy())
-            for query_id, vector in zip(asked["vec_id"], asked["vector"]):
-                gaps = np.sqrt(((points - vector) ** 2).sum(1))
-                gaps[ids == query_id] = np.inf
-                best = np.argsort(gaps, kind="stable")[:k]
-                best = best[np.isfinite(gaps[best])]
-                out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": gaps[best]}))
+            step = max(1, (1 << 21) // points.size)
+            for start in range(0, len(asked), step):
+                part = asked.iloc[start : start + step]
+                own = part["vec_id"].to_numpy()
+                gaps = np.sqrt(((points - np.stack(part["vector"].to_numpy())[:, None]) ** 2).sum(2))
+                gaps[own[:, None] == ids] = np.inf
+                best = np.argsort(gaps, 1, kind="stable")[:, :k]
+                near = np.take_along_axis(gaps, best, 1)
+                row, column = np.nonzero(np.isfinite(near))
+                out.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[best[row, column]], "score": near[row, column]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     keys, kept = ["list", "a", "b"], ["list", "a", "b", "vec_id", "vector"]

@@ -192,6 +192,20 @@ def test_neighbours_match_brute_force(spark):
     assert ann.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    # Short lists stand for a large table: random directions have their neighbours in far more than the closest lists.
+    monkeypatch.setattr(ann, "LIST_SIZE", 10)
+    points = np.random.default_rng(4).normal(size=(12000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = ann.nearest(vectors, vectors.where("vec_id % 100 = 0")).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        near = np.argsort(-points @ points[query], kind="stable")[1:11]
+        hits += len(set(near) & set(own["vec_id"]))
+    assert hits >= 0.9 * 1200
+
+
 def test_fingerprints_survive_edits(docs):
     known = np.zeros(0, np.uint64)
     text = " ".join(f"word{i}" for i in range(400)).encode()
