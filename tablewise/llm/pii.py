@@ -1,10 +1,11 @@
 """Personal data in texts: known formats, and identifiers found from the contexts that those appear in.
 
-Spans of known formats are the seeds.  A pattern is the word before a token
-together with the token's shape.  Patterns and the tokens they extract form a
-graph: a pattern is trusted by the share of its tokens that are trusted, a token
-by the patterns that extract it.  After a few rounds, trusted patterns mark
-further tokens.  All of it is DataFrame work.
+Spans of known formats are the seeds.  A pattern is the word before a token, the
+words on both sides of it, or the two words after it; what the token looks like
+doesn't matter.  Patterns and the tokens they extract form a graph: a pattern is
+trusted by the share of its tokens that are trusted, a token by the patterns
+that extract it.  After a few rounds, trusted patterns mark further tokens.  All
+of it is DataFrame work.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
-#: A token with a digit, from its start.
-TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+#: A token with a digit or an at sign, from its start.
+TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 
 #: Kind of the spans that patterns find.
 FOUND = "other"
@@ -57,19 +58,26 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 
 
 def matches(text: Column, pattern: str, valid: Callable[[Column], Column], made: Callable[..., Column], kind: str) -> Column:
-    """An array with ``made(start, end, match, text before it)`` for each valid match, left to right.
+    """An array with ``made(start, end, match, text before it, text after it)`` for each valid match, left to right.
+
+    The texts before and after reach to the neighbouring matches.
 
     Starts and ends are code points.  They follow from the lengths of the
     matches and of the texts between them.
     """
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    steps = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def placed(gaps: Column) -> Column:
+        return F.transform(found, lambda match, i: F.struct(match.alias("match"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("rest")))
+
+    # As the element of an array, the text is split once and not for each match.
+    steps = F.get(F.transform(F.array(F.split(text, pattern, -1)), placed), F.lit(0))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(kind).alias("spans"))
 
     def step(state: Column, own: Column) -> Column:
         first = state["at"] + F.length(own["gap"])
         last = first + F.length(own["match"])
-        span = made(first, last, own["match"], own["gap"])
+        span = made(first, last, own["match"], own["gap"], own["rest"])
         spans = F.when(valid(own["match"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(last.cast("bigint").alias("at"), spans.alias("spans"))
 
@@ -78,7 +86,7 @@ def matches(text: Column, pattern: str, valid: Callable[[Column], Column], made:
 
 def base_spans(text: Column) -> dict[str, Column]:
     """Spans of every known format."""
-    made = lambda first, last, match, gap: F.struct(first.cast("bigint").alias("start"), last.cast("bigint").alias("end"))
+    made = lambda first, last, match, gap, rest: F.struct(first.cast("bigint").alias("start"), last.cast("bigint").alias("end"))
     return {
         kind: F.when(F.contains(text, F.lit(sign)), matches(text, pattern, valid, made, SPAN)).otherwise(F.array().cast(SPAN))
         for kind, (pattern, sign, valid) in KINDS.items()
@@ -86,15 +94,23 @@ def base_spans(text: Column) -> dict[str, Column]:
 
 
 def _tokens(text: Column) -> Column:
-    """Tokens with digits: start, end, value and pattern (the word before, and the token's shape)."""
+    """Tokens with digits or at signs: start, end, value and patterns (the words around it, the token being ``_``)."""
 
-    def made(first: Column, last: Column, match: Column, gap: Column) -> Column:
+    def made(first: Column, last: Column, match: Column, gap: Column, rest: Column) -> Column:
         before = F.lower(F.regexp_extract(F.right(gap, F.lit(40)), r"(\S+)\s*\z", 1))
-        shape = F.regexp_replace(F.regexp_replace(match, "[0-9]+", "9"), r"\p{L}+", "a")
-        pattern = F.concat_ws(" ", before, shape)
-        return F.struct(first.cast("bigint").alias("start"), last.cast("bigint").alias("end"), match.alias("value"), pattern.alias("pattern"))
-
-    kind = "array<struct<start:bigint,end:bigint,value:string,pattern:string>>"
+        rest = F.lower(F.left(rest, F.lit(80)))
+        after, second = (F.regexp_extract(rest, r"\A\s*+(\S++)(?:\s++(\S++))?", i) for i in (1, 2))
+        # Where a word is missing, there is no pattern.
+        patterns = F.array(
+            F.when(before != "", F.concat(before, F.lit(" _"))),
+            F.when((before != "") & (after != ""), F.concat(before, F.lit(" _ "), after)),
+            F.when(second != "", F.concat(F.lit("_ "), after, F.lit(" "), second)),
+        )
+        return F.struct(
+            first.cast("bigint").alias("start"), last.cast("bigint").alias("end"), match.alias("value"), F.array_compact(patterns).alias("patterns")
+        )
+
+    kind = "array<struct<start:bigint,end:bigint,value:string,patterns:array<string>>>"
     return matches(text, TOKEN, lambda match: F.length(match).between(6, 200), made, kind)
 
 
@@ -127,8 +143,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     token = F.col("_token")
     seed = F.exists(known, lambda span: (span["start"] < token["end"]) & (span["end"] > token["start"]))
     tokens = numbered.select("_row", *KINDS, F.explode("_tokens").alias("_token")).select("_row", "_token.*", seed.alias("seed"))
+    tokens = tokens.withColumn("pattern", F.explode("patterns")).drop("patterns")
     more = tokens.where("not seed").join(trusted_patterns(tokens), "pattern")
-    more = more.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(FOUND))
+    more = more.groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(FOUND))
     found = numbered.drop("_tokens").join(more, "_row", "left")
     return found.select(*kept, *KINDS, F.coalesce(FOUND, F.array().cast(SPAN)).alias(FOUND))
 

@@ -158,9 +158,12 @@ def test_personal_data_equals_plain_patterns(spark, no_docs):
 def test_context_patterns_find_unseen_identifiers(spark):
     # Made-up phone numbers; the last lacks the sign that the known format asks for.
     seeds = [(i, f"please call +4930{1234567 + i} today") for i in range(40)]
-    docs = spark.createDataFrame([*seeds, (99, "please call +49~301234999 today")], "doc_id long, text string")
-    found = {r.doc_id: r.other for r in pii.find_personal_data(docs).collect()}
-    assert all(not found[i] for i in range(40))
+    # Plain numbers in other contexts are no identifiers.
+    plain = [(100 + i, f"built {2024000 + i} today") for i in range(5)]
+    docs = spark.createDataFrame([*seeds, (99, "please call +49~301234999 today"), *plain], "doc_id long, text string")
+    found = {r.doc_id: [tuple(span) for span in r.other] for r in pii.find_personal_data(docs).collect()}
+    assert found.pop(99) == [(12, 25)]
+    assert not any(found.values())
 
 
 def test_base_scores_equal_counts(docs, no_docs):
