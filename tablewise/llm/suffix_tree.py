@@ -4,14 +4,18 @@ Contexts of one to :data:`DEPTH` words are kept if the words that follow them
 differ enough from those that follow the context's own suffix.  A word is
 scored in the longest kept context that ends before it; each context's
 distribution is smoothed with its suffix's, down to the plain word counts.
+
+The tree is a table that grows with the corpus.  Words and sequences go by
+64-bit hashes.  A text's score is a sum over its sequences, so texts and tree
+are joined by sequence; only the commonest sequences are looked up in memory.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,15 +29,18 @@ from .common import fold, materialised, rows, table, text_bytes
 #: Words of the longest context.
 DEPTH = 2
 
-#: Symbols that can be part of a context: the commonest words, at most so many.
-SYMBOLS = 200_000
-
-#: A sequence of words is counted on if it makes up this share of all tokens, so there are never more than 1 / SHARE.
-SHARE = 5e-7
+#: A sequence of words is learned if it was seen so often, however large the corpus is.
+LEAST = 2
 
 #: A context is kept if its followers' divergence from its suffix's, times its count, reaches this (in nats).
 DIVERGENCE = 4.0
 
+#: Sequences that tasks look up in memory, at most; all others are joined.
+COMMON = 250_000
+
+#: Bits of a filter, as a power of two. It spares joins for most sequences that a table doesn't hold.
+FILTER_BITS = 27
+
 CHUNK_BYTES = 4 << 20
 
 END = b""
@@ -44,217 +51,235 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-@dataclass
-class Level:
-    """Sequences of ``n`` words that follow contexts of ``n - 1``: ``codes`` are context number times symbols plus word."""
+def joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of each sequence, from those of its words but the last and of its words but the first."""
+    a, b = context.view(np.uint64), suffix.view(np.uint64)
+    mixed = (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + (b ^ (b >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x165667B19E3779F9)
+    return (mixed ^ (mixed >> np.uint64(30))).view(np.int64)
+
+
+def word_keys(words: list[bytes]) -> np.ndarray:
+    from xxhash import xxh3_64_intdigest
+
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
 
-    codes: np.ndarray
-    scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    backoff: np.ndarray = field(default_factory=lambda: np.zeros(0))
+def sequences(texts: list[bytes], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 1: the text that each sequence is in, its key, and the keys of its context and suffix."""
+    words = list(map(words_of, texts))
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys = word_keys([word for own in words for word in own])
+    yield owner, keys, keys, keys
+    for before in range(1, longest):
+        context, suffix = np.concatenate([keys[:1], keys[:-1]]), keys
+        keys = joined(context, suffix)
+        whole = place >= before
+        yield owner[whole], keys[whole], context[whole], suffix[whole]
 
-    def find(self, contexts: np.ndarray, words: np.ndarray, symbols: int) -> np.ndarray:
-        """Number of each sequence, or -1."""
-        if not len(self.codes):
-            return np.full(len(words), -1)
-        wanted = contexts * symbols + words
-        at = np.minimum(np.searchsorted(self.codes, wanted), len(self.codes) - 1)
-        return np.where((contexts >= 0) & (words >= 0) & (self.codes[at] == wanted), at, -1)
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each slot of hashes that ``keys`` has a key in; its size is the same for all tables."""
+    size = 1 << (FILTER_BITS - 6)
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks: dict[int, np.ndarray] = {}
+        for batch in batches:
+            slots = np.unique(batch.column("key").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+            for own in np.split(slots, np.flatnonzero(np.diff(slots // size)) + 1):
+                if len(own):
+                    blocks.setdefault(int(own[0]) // size, np.zeros(size, bool))[own % size] = True
+        for block, used in blocks.items():
+            yield pa.RecordBatch.from_pydict({"block": [block], "bits": [np.packbits(used, bitorder="little").tobytes()]})
+
+    found = np.zeros((64, size // 8), np.uint8)
+    # At most 64 rows, whatever the table's size.
+    dealt = keys.select("key").repartition(F.shiftrightunsigned("key", 58))
+    for row in dealt.mapInArrow(filled, "block long, bits binary").collect():
+        found[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return found.reshape(-1)
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False for keys that the filtered table surely doesn't hold."""
+    slots = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 @dataclass
 class SuffixTree:
-    """``counts[i]`` is symbol i's count; ``tokens`` and ``distinct`` describe all training tokens, rare words included."""
+    """``values`` has for each key what a sequence adds to a text: known (1 for words), base and more (log10).
+
+    ``tokens`` and ``distinct`` describe the training tokens.
+    """
 
-    symbols: dict[bytes, int]
-    counts: np.ndarray
+    values: DataFrame
     tokens: int
     distinct: int
-    levels: list[Level]
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """Log10 probability of words by their training counts alone."""
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-    def contexts(self, words: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
-        """For each length from 1, the number of the context that ends before each token, or -1."""
-        first = np.concatenate([[0], ends[:-1]])
-        context = words
-        for level in self.levels + [None]:
-            before = np.concatenate([[-1], context[:-1]])
-            before[first] = -1
-            yield before
-            if level is not None:
-                context = level.find(before, words, len(self.counts))
-
-    def read(self, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Tokens of all texts, their symbols (-1: a rare word), and where each text ends."""
-        tokens, ends = [], []
-        for text in texts:
-            tokens += words_of(text)
-            ends.append(len(tokens))
-        return tokens, np.fromiter(map(self.symbols.get, tokens, repeat(-1)), np.int64, len(tokens)), np.array(ends)
-
-    def score(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token in its longest kept context; for rare words, what to add to their base."""
-        result = np.where(words >= 0, self.base(self.counts)[words], 0.0)
-        for level, context in zip(self.levels, self.contexts(words, ends)):
-            found = level.find(context, words, len(self.counts))
-            known = (found >= 0) & ~np.isnan(level.scores[found] if len(level.scores) else np.full(len(found), np.nan))
-            result = np.where(context >= 0, result + (level.backoff[context] if len(level.backoff) else 0.0), result)
-            result[known] = level.scores[found[known]]
-        return result
+
+    @property
+    def unseen(self) -> float:
+        """Log10 probability of a word that was never seen."""
+        return float(np.log10(0.5 / (self.tokens + 0.5 * (self.distinct + 1))))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """How often each token occurs: the words of all texts, and one end (an empty word) for each text."""
+    """How often each token occurs, by its key: the words of all texts, and one end for each text."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def emit(counts: Counter) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"key": word_keys(list(counts)), "n": np.fromiter(counts.values(), np.int64, len(counts))})
+
         counts: Counter = Counter()
         for batch in batches:
             for (texts,) in rows(batch, CHUNK_BYTES, "text"):
                 for text in texts:
                     counts.update(words_of(text))
                 if len(counts) > 400_000:
-                    yield pa.RecordBatch.from_pydict({"word": list(counts), "n": list(counts.values())})
+                    yield emit(counts)
                     counts = Counter()
-        yield pa.RecordBatch.from_pydict({"word": pa.array(counts, pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+        yield emit(counts)
 
-    counts = docs.select(text_bytes().alias("text")).mapInArrow(counted, "word binary, n long")
-    return counts.groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select(text_bytes().alias("text")).mapInArrow(counted, "key long, n long")
+    return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, most: int) -> pd.DataFrame:
-    """The commonest words, at most ``most``, cut off at a count so that equal counts are treated alike."""
-    levels = counts.groupBy((F.log2("n") * 16).cast("int").alias("level")).count().orderBy(F.desc("level")).collect()
-    total, least = 0, 0
-    for level in levels:
-        total += level["count"]
-        if total > most:
-            least = level["level"] + 1
-            break
-    return counts.where((F.log2("n") * 16).cast("int") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+def _count_sequences(docs: DataFrame, below: DataFrame, length: int) -> DataFrame:
+    """key, context, suffix and n of the sequences of ``length`` words seen :data:`LEAST` times or more.
 
-
-def _count_sequences(docs: DataFrame, tree: SuffixTree, least: int) -> pd.DataFrame:
-    """Codes and counts of the next level: known contexts with the word after them, seen ``least`` times or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    ``below`` has those of one word less, which both parts of a sequence must be among.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(below.where(F.col("n") >= LEAST)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, held, size = shared.value, [], 0
+        held, size = [], 0
 
         def emit() -> pa.RecordBatch:
-            codes, counts = np.unique(np.concatenate(held or [np.zeros(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_pydict({"code": codes, "n": counts})
+            pairs = np.concatenate(held)
+            order = np.lexsort(pairs.T)
+            pairs = pairs[order]
+            starts = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(1))[: len(pairs)])
+            counts = np.diff(np.append(starts, len(pairs)))
+            return pa.RecordBatch.from_pydict({"context": pairs[starts, 0], "suffix": pairs[starts, 1], "n": counts})
 
         for batch in batches:
             for (texts,) in rows(batch, CHUNK_BYTES, "text"):
-                _, words, ends = tree.read(texts)
-                *_, context = tree.contexts(words, ends)
-                own = (context >= 0) & (words >= 0)
-                held.append(context[own] * len(tree.counts) + words[own])
+                *_, (_, _, context, suffix) = sequences(texts, length)
+                own = may_hold(shared.value, context) & may_hold(shared.value, suffix)
+                held.append(np.stack([context[own], suffix[own]], 1))
                 size += len(held[-1])
-                if size > 8_000_000:
+                if size > 4_000_000:
                     yield emit()
                     held, size = [], 0
-        yield emit()
+        if held:
+            yield emit()
 
-    codes = docs.select(text_bytes().alias("text")).mapInArrow(counted, "code long, n long")
-    return codes.groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas().sort_values("code")
+    @F.pandas_udf("long")
+    def key(context: pd.Series, suffix: pd.Series) -> pd.Series:
+        return pd.Series(joined(context.to_numpy(np.int64), suffix.to_numpy(np.int64)))
+
+    found = docs.select(text_bytes().alias("text")).mapInArrow(counted, "context long, suffix long, n long")
+    found = found.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    return materialised(found.withColumn("key", key("context", "suffix")), "word_sequences")
 
 
 def fit_suffix_tree(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
     """Learn from every text of ``docs``; ``counts`` is its :func:`count_words`."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    frequent = _frequent(counts, SYMBOLS)
-    symbols = {bytes(word): i for i, word in enumerate(frequent["word"])}
-    tree = SuffixTree(symbols, frequent["n"].to_numpy(np.int64), total["n"], total["distinct"], [])
-    size = max(1, len(symbols))
-    end = symbols.get(END, -1)
-    # For each context of the level below: its count, and the number of its own suffix there.
-    uses, suffixes = tree.counts, np.full(size, -1)
-    for _ in range(depth):
-        found = _count_sequences(docs, tree, max(2, int(SHARE * tree.tokens)))
-        level = Level(found["code"].to_numpy(np.int64))
-        seen = found["n"].to_numpy(np.float64)
-        context, word = level.codes // size, level.codes % size
-        shorter = tree.levels[-1] if tree.levels else None
-        # Log10 probability of each word after the context's suffix.
-        if shorter is None:
-            lower, suffix = tree.base(tree.counts)[word], word
-        else:
-            suffix = shorter.find(suffixes[context], word, size)
-            lower = _after(tree, suffixes[context], word)
-        kinds = np.bincount(context, minlength=len(uses))
-        kept = np.bincount(context, seen, minlength=len(uses))
-        rest = uses - kept + kinds
-        chance = (seen + rest[context] * 10**lower) / (uses + kinds)[context]
-        gain = np.bincount(context, seen * (np.log(chance) - lower * np.log(10)), minlength=len(uses))
-        stays = gain >= DIVERGENCE
-        level.scores = np.where(stays[context], np.log10(chance), np.nan)
-        level.backoff = np.where(stays, np.log10(np.maximum(rest, 1e-9) / np.maximum(uses + kinds, 1e-9)), 0.0)
-        tree.levels.append(level)
-        uses, suffixes = np.where(word == end, 0, seen), suffix
+    tree = SuffixTree(counts, total["n"], total["distinct"])
+    none = F.lit(0.0)
+    base = F.log10((F.col("n") + 0.5) / F.lit(tree.tokens + 0.5 * (tree.distinct + 1)))
+    # Sequences of one length: key, n, and the log10 probability of the last word after the others.
+    below = counts.select("key", "n", base.alias("score"))
+    parts = [below.select("key", "n", F.lit(1).alias("known"), (F.col("score") - tree.unseen).alias("base"), none.alias("more"))]
+    for length in range(2, depth + 2):
+        found = _count_sequences(docs, below, length)
+        found = found.join(below.select(F.col("key").alias("suffix"), F.col("score").alias("lower")), "suffix")
+        contexts = found.groupBy("context").agg(F.count("*").alias("kinds"), F.sum("n").alias("kept"))
+        contexts = contexts.join(below.select(F.col("key").alias("context"), F.col("n").alias("uses")), "context")
+        contexts = contexts.selectExpr("context", "uses", "uses - kept + kinds AS rest", "uses + kinds AS total")
+        chance = F.log10((F.col("n") + F.col("rest") * F.pow(F.lit(10.0), "lower")) / F.col("total"))
+        found = materialised(found.join(contexts, "context").withColumn("chance", chance), "word_chances")
+        gain = F.sum(F.col("n") * (F.col("chance") - F.col("lower"))) * float(np.log(10))
+        backoff = F.log10(F.first("rest") / F.first("total"))
+        stays = found.groupBy("context").agg(gain.alias("gain"), backoff.alias("backoff"), F.first("uses").alias("uses"))
+        stays = materialised(stays.where(F.col("gain") >= DIVERGENCE), "word_contexts")
+        found = found.join(stays.select("context", "backoff"), "context", "left")
+        score = F.when(F.col("backoff").isNotNull(), F.col("chance")).otherwise(F.col("lower"))
+        more = F.col("chance") - F.col("lower") - F.col("backoff")
+        below = materialised(found.select("key", "n", score.alias("score"), more.alias("more")), "word_scores")
+        parts.append(below.where("more IS NOT NULL").select("key", "n", F.lit(0), none, "more"))
+        parts.append(stays.select("context", "uses", F.lit(0), none, "backoff"))
+    values = reduce(DataFrame.union, parts).groupBy("key").agg(
+        F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"), F.sum("more").alias("more")
+    )
+    tree.values = materialised(values, "suffix_tree")
     return tree
 
 
-def _after(tree: SuffixTree, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Log10 probability of words after contexts of the deepest level but one (here: of a single word)."""
-    level = tree.levels[-1]
-    found = level.find(context, word, len(tree.counts))
-    plain = tree.base(tree.counts)[word] + level.backoff[context]
-    scores = level.scores[found]
-    return np.where((found >= 0) & ~np.isnan(scores), scores, plain)
+def _common(values: DataFrame, most: int) -> pd.DataFrame:
+    """The commonest sequences, at most ``most``, sorted by key."""
+    levels = values.groupBy((F.log2("n") * 16).cast("int").alias("level")).count().orderBy(F.desc("level")).collect()
+    total, least = 0, 0
+    for level in levels:
+        total += level["count"]
+        if total > most:
+            least = level["level"] + 1
+            break
+    return values.where((F.log2("n") * 16).cast("int") >= least).select("key", "known", "base", "more").toPandas().sort_values("key")
 
 
 def score_documents(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     """``docs`` with n_tokens, n_known, base_score and score added, from the whole text.
 
     Both scores are log10 probabilities: by word counts alone, and by the
-    tree.  A null text counts as empty and consists of its end.  Rows that
-    share keys are scored one by one.  Columns of these names are replaced.
+    tree, which holds the ``counts`` too.  A null text counts as empty and
+    consists of its end.  Rows that share keys are scored one by one.  Columns
+    of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    added = ["n_tokens", "n_known", "base_score", "score"]
-    docs = docs.drop(*added)
+    common = _common(tree.values, COMMON)
+    common = [common[name].to_numpy() for name in ("key", "known", "base", "more")]
+    shared = docs.sparkSession.sparkContext.broadcast((common, key_filter(tree.values)))
+    unseen = tree.unseen
+    docs = docs.drop("n_tokens", "n_known", "base_score", "score")
     names = [name for name in docs.columns if name != "text"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, row = shared.value, TaskContext.get().partitionId() << 40
-        base = tree.base(tree.counts)
+        ((common, *values), bits), row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
             for (texts,) in rows(batch, CHUNK_BYTES, "_text"):
-                tokens, words, ends = tree.read(texts)
-                first = np.concatenate([[0], ends[:-1]])
-                common = words >= 0
-                rare = np.flatnonzero(~common)
-                places = np.searchsorted(rare, np.concatenate([first, ends[-1:]])).tolist()
-                unknown = [tokens[i] for i in rare.tolist()]
+                sums, others = np.zeros((3, len(texts))), []
+                for length, (owner, keys, _, _) in enumerate(sequences(texts, DEPTH + 1), 1):
+                    if length == 1:
+                        sizes = np.bincount(owner, minlength=len(texts))
+                    at = np.minimum(np.searchsorted(common, keys), max(0, len(common) - 1))
+                    hit = common[at] == keys if len(common) else np.zeros(len(keys), bool)
+                    for total, value in zip(sums, values):
+                        total += np.bincount(owner[hit], value[at[hit]], minlength=len(texts))
+                    other = ~hit & may_hold(bits, keys)
+                    others.append((owner[other], keys[other]))
+                owner, keys = map(np.concatenate, zip(*others))
+                order = np.argsort(owner, kind="stable")
+                starts = np.searchsorted(owner[order], np.arange(len(texts) + 1)).astype(np.int32)
                 added = {
-                    "_row": np.arange(row, row + len(texts)),
-                    "_rare": pa.array([unknown[i:j] for i, j in zip(places, places[1:])], pa.list_(pa.binary())),
-                    "n_tokens": np.diff(ends, prepend=0),
-                    "n_known": np.add.reduceat(common.astype(np.int64), first),
-                    "base_score": np.add.reduceat(np.where(common, base[words], 0.0) if len(base) else np.zeros(len(words)), first),
-                    "score": np.add.reduceat(tree.score(words, ends), first),
+                    "_row": np.arange(row, row + len(texts)), "_keys": pa.ListArray.from_arrays(starts, keys[order]), "n_tokens": sizes,
+                    "_known": sums[0].astype(np.int64), "_base": sums[1] + unseen * sizes, "_more": sums[2],
                 }
                 own = batch.slice(done, len(texts))
                 yield pa.RecordBatch.from_pydict({**{name: own.column(name) for name in names}, **added})
                 row, done = row + len(texts), done + len(texts)
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    schema = f"{kinds}, _row long, _rare array<binary>, n_tokens long, n_known long, base_score double, score double"
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "text")
+    schema = f"{kinds}_row long, _keys array<long>, n_tokens long, _known long, _base double, _more double"
     found = materialised(docs.select(*names, text_bytes().alias("_text")).mapInArrow(scored, schema), "scored_texts")
-    rare = found.select("_row", F.explode("_rare").alias("word")).groupBy("_row", "word").agg(F.count("*").alias("times"))
-    n = F.coalesce("n", F.lit(0))
-    base = F.log10((n + 0.5) / F.lit(tree.tokens + 0.5 * (tree.distinct + 1)))
-    rest = rare.join(counts, "word", "left").groupBy("_row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("_known"), F.sum(F.col("times") * base).alias("_base")
-    )
-    more = F.coalesce("_base", F.lit(0.0))
-    return found.drop("_rare").join(rest, "_row", "left").select(
-        *names, "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"),
+    rest = found.select("_row", F.explode("_keys").alias("key")).join(tree.values, "key").groupBy("_row")
+    rest = rest.agg(*(F.sum(name).alias(f"_{name}_rest") for name in ("known", "base", "more")))
+    whole = lambda name: F.col(f"_{name}") + F.coalesce(f"_{name}_rest", F.lit(0))
+    return found.drop("_keys").join(rest, "_row", "left").select(
+        *names, "n_tokens", whole("known").alias("n_known"), whole("base").alias("base_score"), (whole("base") + whole("more")).alias("score")
     )
 
 

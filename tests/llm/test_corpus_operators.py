@@ -179,6 +179,23 @@ def test_base_scores_equal_counts(docs, no_docs):
     assert suffix_tree.score_documents(no_docs, tree, counts).count() == 0
 
 
+def test_contexts_are_kept_in_a_large_corpus(spark, monkeypatch):
+    # The pair is rare among six million tokens, and still tells what follows.
+    known = spark.range(600).selectExpr("id AS doc_id", "repeat('the river walks under a quiet stone lamp ', 1250) AS text")
+    pair = spark.createDataFrame([(1000 + i, "zanzibar quokka") for i in range(2)], "doc_id long, text string")
+    docs = known.union(pair)
+    scores = []
+    for common in (suffix_tree.COMMON, 3):
+        # With few sequences in memory, the others are joined: the scores stay the same.
+        monkeypatch.setattr(suffix_tree, "COMMON", common)
+        counts = suffix_tree.count_words(docs).cache()
+        row = suffix_tree.score_documents(pair.limit(1), suffix_tree.fit_suffix_tree(docs, counts), counts).first()
+        assert row.n_known == row.n_tokens == 3
+        scores.append((row.base_score, row.score))
+    assert scores[0] == pytest.approx(scores[1])
+    assert scores[0][1] > scores[0][0] + 5
+
+
 def test_neighbours_match_brute_force(spark):
     random_numbers = np.random.default_rng(2)
     points = np.vstack([random_numbers.normal(size=(1500, 8)), np.ones((40, 8))])
