@@ -190,8 +190,13 @@ def corpus_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Filter stage: drop documents whose language can't be told; give those without lang the predicted one."""
+    """Filter stage: drop documents whose language can't be told; give those without lang the predicted one.
+
+    If no document has a lang to learn from, only texts that are null or hold no letter are dropped.
+    """
     model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     columns = docs.columns
     found = identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)

@@ -257,6 +257,11 @@ def test_classifiers_learn_held_out_rows(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)) is None
 
 
+def test_documents_stay_if_none_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in language.keep_identified(spark, docs, "").collect()] == [(1, "some words", None)]
+
+
 def test_folds_are_checksums(docs):
     from tablewise.llm.common import fold
 
