@@ -86,7 +86,7 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND, most: int = LEXIC
 
 
 def fingerprint(text: bytes, known: np.ndarray) -> str:
-    """Hashes of a text's terms in each lexicon subset, for two densities of subsets.
+    """Hashes of a text's terms in each lexicon subset, for three densities of subsets.
 
     Subset ``i`` of density ``d`` holds each term with a chance of 2**-d.  The
     density follows the number of terms, so that about half the subsets get a
@@ -104,7 +104,7 @@ def fingerprint(text: bytes, known: np.ndarray) -> str:
         hashes = inside if len(inside) else hashes
     density = max(6, len(hashes).bit_length())
     parts = []
-    for d in (density, density + 1):
+    for d in (density, density + 1, density + 2):
         slots = (hashes >> np.uint64(16)) % np.uint64(1 << d)
         own = np.flatnonzero(slots < SUBSETS)
         own = own[np.argsort(slots[own], kind="stable")]
@@ -120,7 +120,7 @@ def likeness(first: str, second: str) -> float:
     """Share of lexicon subsets with equal hashes, among those where either text has a term (0 to 1).
 
     Two empty fingerprints are alike.  Texts whose numbers of terms differ by a
-    factor of four or more are not compared further and get 0.
+    factor of less than four are always compared; from a factor of eight on they get 0.
     """
     if first == second:
         return 1.0

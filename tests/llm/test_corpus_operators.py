@@ -242,6 +242,11 @@ def test_fingerprints_survive_edits(docs):
     assert rows[0].fingerprint == rows[1].fingerprint
 
 
+def test_fingerprints_compare_texts_of_half_the_terms():
+    short, long = (imatch.fingerprint(" ".join(f"word{i}" for i in range(n)).encode(), np.zeros(0, np.uint64)) for n in (127, 256))
+    assert imatch.likeness(short, long) > 0.2
+
+
 def test_classifiers_learn_held_out_rows(spark):
     # Made-up texts: two languages of invented words, and one invented insult.
     rows = [(i, sentence(i, 30) if i % 2 else sentence(i, 30).translate(str.maketrans("aeou", "öüäé")), "en" if i % 2 else "de") for i in range(200)]
