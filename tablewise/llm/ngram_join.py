@@ -294,6 +294,14 @@ def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Filter stage: keep the document with the smallest doc_id of each group of near duplicates."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Filter stage: keep one row of each group of near duplicates, that with the smallest doc_id.
+
+    Rows are told apart by numbers of their own, as a doc_id can be null or repeated.
+    """
+    # Row numbers are settled by writing them down.
+    numbered = materialised(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)

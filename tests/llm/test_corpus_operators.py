@@ -128,6 +128,14 @@ def test_near_duplicates_equal_brute_force(spark, no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Odd keys: null ones, and one that three rows share.
+    rows = [(None, sentence(70, 30)), (None, sentence(71, 30)), (5, sentence(72, 30)), (5, sentence(72, 30)), (5, sentence(73, 30)), (4, sentence(72, 30))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ngram_join.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
+
+
 def test_personal_data_equals_plain_patterns(spark, no_docs):
     # Made up for the test: reserved example addresses and a well-known test card number.
     texts = ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8 1.2.3.999", "+1 (2) 345-67 89. 4111 1111 1111 1111", None, ""]
