@@ -48,6 +48,11 @@ def without(text: Column, signs: str) -> Column:
     return F.translate(text, signs, "")
 
 
+def words_of(text: Column) -> Column:
+    """The words of ``text``, in order."""
+    return F.array_remove(F.split(F.translate(text, SPACE, " " * len(SPACE)), " "), "")
+
+
 def repeated_words(words: Column) -> Column:
     """Number of words that lie in a window found twice or more in the text, the first one included."""
 
@@ -83,8 +88,7 @@ def repeated_lines(text: Column) -> Column:
 
 def measures(text: Column) -> dict[str, Column]:
     """Counts of a text: words, characters in words, symbols, repeated lines, and words in repeated passages."""
-    words = F.array_remove(F.split(F.translate(text, SPACE, " " * len(SPACE)), " "), "")
-    counted = bound(words, lambda words: F.struct(F.size(words).alias("n"), repeated_words(words).alias("repeated")))
+    counted = bound(words_of(text), lambda words: F.struct(F.size(words).alias("n"), repeated_words(words).alias("repeated")))
     return {
         "counted": counted,
         "word_chars": F.length(without(text, SPACE)).cast("long"),
