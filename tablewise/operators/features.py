@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.operators.sampling import MAX_CLASSES
+from tablewise.operators.joins import spread_join
 
 
 def label_index(df: DataFrame, col: str) -> DataFrame:
@@ -23,23 +23,14 @@ def label_index(df: DataFrame, col: str) -> DataFrame:
     return counts.select(col, "n", (F.row_number().over(w) - 1).cast("double").alias("label"))
 
 
-def index_mapping(index: DataFrame, col: str) -> dict[object, float]:
-    """The value -> label dict of a :func:`label_index` table (bounded by MAX_CLASSES)."""
-    rows = index.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{col} has more than {MAX_CLASSES} distinct values")
-    return {r[col]: r["label"] for r in rows}
+def with_label(df: DataFrame, index: DataFrame, col: str, out: str = "label") -> DataFrame:
+    """Add the label of ``col`` from a :func:`label_index` table (null for values that it lacks)."""
+    return spread_join(df, index.select(col, F.col("label").alias(out)), col, "left")
 
 
-def map_values(col: Column | str, mapping: dict, default: Column | None = None) -> Column:
-    """A CASE expression applying a small literal mapping (null when unmapped)."""
-    c = F.col(col) if isinstance(col, str) else col
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(c == F.lit(k), F.lit(v)) if expr is None else expr.when(c == F.lit(k), F.lit(v))
-    if expr is None:
-        return F.lit(None) if default is None else default
-    return expr if default is None else expr.otherwise(default)
+def with_value(df: DataFrame, index: DataFrame, col: str, label: str = "prediction", out: str = "predicted") -> DataFrame:
+    """Add the value of ``col`` that a label stands for, from the same table."""
+    return spread_join(df, index.select(F.col("label").alias(label), F.col(col).alias(out)), label, "left")
 
 
 def pack_features(cols: Sequence[str]) -> Column:

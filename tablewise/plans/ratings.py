@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.hashing import micros, millionths, uniform_bucket
 from tablewise.operators import factors, recommend
+from tablewise.operators.joins import spread_join
 from tablewise.plans import members
 from tablewise.session import report, run_dir, write_table
 from tablewise.sources.lines import parse_rating_lines, write_parsed
@@ -329,10 +330,11 @@ def batch_match_recommendations(spark: SparkSession, tables_dir: str, out_dir: s
         reqs.select("member_id", "wanted").distinct()
         .join(f.model.user_factors.select(F.col("id").alias("member_id"), "factors"), "member_id")
     )
-    wanted = reqs.select("wanted").distinct()
+    wanted = reqs.select(F.col("wanted").alias("category")).distinct()
     genders = members.latest_genders(spark, tables_dir).select(
         F.col("member_id").alias("profile_id"), members.wanted_key("gender").alias("category")
-    ).join(wanted.withColumnRenamed("wanted", "category"), "category", "left_semi")
+    )
+    genders = spread_join(genders, wanted, "category", "left_semi")
     candidates = genders.join(f.model.item_factors.select(F.col("id").alias("profile_id"), "factors"), "profile_id")
     top = recommend.recommend_batch(requesters, candidates, TOP_K)
     recs = reqs.select("request_id", "member_id", "wanted").join(top, ["member_id", "wanted"]).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import metrics, profile, regression, sampling, trees
-from tablewise.operators.features import index_mapping, label_index, map_values, pack_features
+from tablewise.operators.features import label_index, pack_features, with_label, with_value
 from tablewise.operators.validate import WINE_MEASUREMENTS, validate_wine, write_validated
 from tablewise.session import report, run_dir, write_table
 from tablewise.sources.tables import read_table
@@ -73,20 +73,20 @@ def wine_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass
 class Transformed:
     rows: DataFrame
-    mapping: dict
+    index: DataFrame
     unseen_test_qualities: list
 
 
 def feature_transform(spark: SparkSession, tables_dir: str, valid: DataFrame | None = None) -> Transformed:
     """Label index fitted on train rows only and applied to train and test rows."""
     rows = with_split(prepared(spark, tables_dir, valid))
-    mapping = index_mapping(label_index(rows.where(F.col("split") == "train"), "quality"), "quality")
-    out = rows.withColumn("label", map_values("quality", mapping).cast("double"))
+    index = write_table(label_index(rows.where(F.col("split") == "train"), "quality"), run_dir(spark, "quality_index"))
+    out = with_label(rows, index, "quality")
     unseen = sorted(
         r["quality"] for r in out.where((F.col("split") == "test") & F.col("label").isNull())
         .select("quality").distinct().collect()
     )
-    return Transformed(out, mapping, unseen)
+    return Transformed(out, index, unseen)
 
 
 def wine_feature_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def wine_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass
 class QualityTree:
     rows: DataFrame
-    mapping: dict
+    index: DataFrame
     model: object
     unseen: list
 
@@ -160,18 +160,13 @@ def fit_quality_tree(spark: SparkSession, tables_dir: str, valid: DataFrame | No
         rows.where(F.col("split") == "train"), "features", "label", FEATURES,
         max_depth=TREE_DEPTH, max_bins=TREE_BINS, seed=TREE_SEED,
     )
-    return QualityTree(rows, t.mapping, model, t.unseen_test_qualities)
+    return QualityTree(rows, t.index, model, t.unseen_test_qualities)
 
 
 def _scored_test(q: QualityTree) -> DataFrame:
     """Test rows with the predicted quality (index mapped back to the score)."""
-    back = {v: k for k, v in q.mapping.items()}
     scored = trees.predict(q.model, q.test, "features", FEATURES)
-    return scored.select(
-        "sample_id",
-        F.col("quality").alias("actual"),
-        map_values("prediction", back).cast("int").alias("predicted"),
-    )
+    return with_value(scored.select("sample_id", F.col("quality").alias("actual"), "prediction"), q.index, "quality").drop("prediction")
 
 
 def wine_tree_fit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +174,7 @@ def wine_tree_fit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = fit_quality_tree(spark, tables_dir)
     n_train = q.train.count()
     return spark.createDataFrame(
-        [(q.model.numNodes, q.model.depth, len(q.mapping), n_train)],
+        [(q.model.numNodes, q.model.depth, q.index.count(), n_train)],
         "num_nodes int, depth int, n_classes int, n_train bigint",
     )
 
@@ -218,14 +213,12 @@ def wine_tree_depth_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t = feature_transform(spark, tables_dir)
     rows = t.rows.persist()
-    back = {v: k for k, v in t.mapping.items()}
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     out = []
     for depth in SWEEP_DEPTHS:
         model = trees.fit_tree(train, "features", "label", FEATURES, max_depth=depth, max_bins=TREE_BINS, seed=TREE_SEED)
-        scored = trees.predict(model, test, "features", FEATURES).select(
-            F.col("quality").alias("actual"), map_values("prediction", back).cast("int").alias("predicted")
-        )
+        scored = trees.predict(model, test, "features", FEATURES).select("sample_id", F.col("quality").alias("actual"), "prediction")
+        scored = with_value(scored, t.index, "quality")
         acc = metrics.overall_metrics(scored, "actual", "predicted").collect()[0]["accuracy"]
         out.append((depth, model.numNodes, model.depth, acc))
     rows.unpersist()
