@@ -13,7 +13,13 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,3 +215,24 @@ def tree_report(model: DecisionTreeClassificationModel, train: DataFrame, featur
     nodes = parse_tree(model.toDebugString)
     counts = node_class_counts(nodes, train, features, label, model.numClasses)
     return TreeReport(nodes, counts, list(names))
+
+
+def fit_forest(train: DataFrame, features: str, label: str, names: Sequence[str], *, trees: int,
+               max_depth: int, max_bins: int = 32, seed: int = 0,
+               categorical: dict[int, int] | None = None) -> RandomForestClassificationModel:
+    """Fit a random forest of Gini trees on an array<double> feature column."""
+    forest = RandomForestClassifier(
+        featuresCol="_vector", labelCol=label, numTrees=trees, maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=seed,
+    )
+    return forest.fit(to_ml_vector(train, features, names, categorical, out="_vector"))
+
+
+def class_probability(model: DecisionTreeClassificationModel | RandomForestClassificationModel, df: DataFrame, features: str,
+                      names: Sequence[str], categorical: dict[int, int] | None = None, of: int = 1, out: str = "probability") -> DataFrame:
+    """Add the probability of class ``of``: its share of the row's leaf, for a forest the mean over its trees."""
+    data = to_ml_vector(df, features, names, categorical, out="_vector")
+    model = model.copy()
+    model.setFeaturesCol("_vector").setProbabilityCol("_classes").setRawPredictionCol("").setPredictionCol("")
+    classes = vector_to_array("_classes")
+    # A class that no training row had is missing from the model.
+    return model.transform(data).withColumn(out, F.coalesce(F.get(classes, F.lit(of)), F.lit(0.0))).drop("_vector", "_classes")

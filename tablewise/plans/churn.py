@@ -212,10 +212,10 @@ def prepared_main(spark: SparkSession, tables_dir: str, valid: DataFrame | None
     return sampling.assign_split(examples, ["subscriber_id"], SPLIT_SEED, 0.8)
 
 
-def fit_churn_tree(train: DataFrame):
+def fit_churn_tree(train: DataFrame, depth: int = TREE_DEPTH):
     return trees.fit_tree(
         train, "features", "label", FEATURES,
-        max_depth=TREE_DEPTH, max_bins=TREE_BINS, seed=TREE_SEED, categorical=CATEGORICAL,
+        max_depth=depth, max_bins=TREE_BINS, seed=TREE_SEED, categorical=CATEGORICAL,
     )
 
 
