@@ -321,8 +321,14 @@ def match_recommender_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     return write_table(recs, f"{out}/recommendations")
 
 
-def batch_match_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ten best eligible profiles for every match request; writes the recommendations table."""
+@dataclass
+class BatchRecommendations:
+    candidates: DataFrame
+    lists: DataFrame
+
+
+def batch_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> BatchRecommendations:
+    """The ten best eligible profiles for every match request, and all eligible profiles with factors."""
     out = out_dir or run_dir(spark, "batch_match_recommendations")
     f = _fitted(spark, tables_dir)
     reqs = members.requests(spark, tables_dir).where(F.col("wanted").isNotNull())
@@ -337,10 +343,13 @@ def batch_match_recommendations(spark: SparkSession, tables_dir: str, out_dir: s
     genders = spread_join(genders, wanted, "category", "left_semi")
     candidates = genders.join(f.model.item_factors.select(F.col("id").alias("profile_id"), "factors"), "profile_id")
     top = recommend.recommend_batch(requesters, candidates, TOP_K)
-    recs = reqs.select("request_id", "member_id", "wanted").join(top, ["member_id", "wanted"]).select(
-        "request_id", "rank", "member_id", "profile_id", "score"
-    )
-    return write_table(recs, f"{out}/recommendations")
+    lists = reqs.select("request_id", "member_id", "wanted").join(top, ["member_id", "wanted"])
+    return BatchRecommendations(candidates, write_table(lists, f"{out}/recommendations"))
+
+
+def batch_match_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten best eligible profiles for every match request; writes the recommendations table."""
+    return batch_recommendations(spark, tables_dir, out_dir).lists.select("request_id", "rank", "member_id", "profile_id", "score")
 
 
 # ---------------------------------------------------------------------------

@@ -80,3 +80,15 @@ SELECT line_no, line,
             ELSE 'rating is not a finite number' END AS reason
 FROM t WHERE NOT (n >= 3 AND user_id IS NOT NULL AND profile_id IS NOT NULL AND rating IS NOT NULL)
 """
+
+MUTUAL_RATINGS_SQL = """
+WITH current AS (
+    SELECT user_id, profile_id, rating, rated_at FROM profile_ratings
+    WHERE rating IS NOT NULL AND rated_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id, profile_id ORDER BY rated_at DESC, rating DESC) = 1
+)
+SELECT a.user_id AS member_a, b.user_id AS member_b, a.rating AS rating_by_a, b.rating AS rating_by_b,
+       greatest(a.rated_at, b.rated_at) AS mutual_since
+FROM current a JOIN current b ON a.profile_id = b.user_id AND b.profile_id = a.user_id
+WHERE a.user_id < b.user_id
+"""

@@ -11,6 +11,7 @@ from tablewise.plans import (
     flowers_sql,
     inputs,
     inputs_sql,
+    matches,
     members,
     members_sql,
     ratings,
@@ -55,6 +56,7 @@ CASES = [
     (ratings.most_rated_profiles, ratings_sql.MOST_RATED_PROFILES_SQL),
     (ratings.profile_rating_summary, ratings_sql.PROFILE_RATING_SUMMARY_SQL),
     (ratings.rating_value_counts, ratings_sql.RATING_VALUE_COUNTS_SQL),
+    (matches.mutual_ratings, ratings_sql.MUTUAL_RATINGS_SQL),
     (ratings.rating_lines_ingest, ratings_sql.RATING_LINES_INGEST_SQL),
     (flowers.flower_lines_ingest, flowers_sql.FLOWER_LINES_INGEST_SQL),
     (flowers.flower_point_widths, flowers_sql.FLOWER_POINT_WIDTHS_SQL),
