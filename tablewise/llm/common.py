@@ -28,6 +28,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` as its text and one struct of everything else, so that no column can clash with a new one."""
+    return docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("_own"))
+
+
+def unpacked(df: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that :func:`packed` put away, in their order, some of them ``changed``."""
+    return df.select(*(changed.get(c, F.col("text") if c == "text" else F.col("_own")[c]).alias(c) for c in columns))
+
+
 def fold(key: Column | str, folds: int) -> Column:
     """Fold number of a row: crc32 of its key as text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % folds

@@ -7,16 +7,16 @@ compare its languages one against one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import fold, rows, slices, table
+from .common import fold, packed, slices, table, unpacked
 
 #: Families of closely related languages. A language not listed is a family of its own.
 FAMILIES = {
@@ -158,17 +158,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(texts):
-        import pandas as pd
-
-        values = texts.tolist()
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
         names, scores = [], []
-        for i, j in slices(np.fromiter(map(len, values), np.int64, len(values)), CHUNK_BYTES):
-            name, score = decide(values[i:j], shared.value)
+        for i, j in slices(sizes, CHUNK_BYTES):
+            name, score = decide(texts.slice(i, j - i).to_pylist(), shared.value)
             names += name
             scores += score.tolist()
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -197,6 +195,5 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    columns = docs.columns
-    found = identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(columns)
+    found = identify_language(packed(docs), model).where(F.col("lang_pred") != UNDETERMINED)
+    return unpacked(found, docs.columns, lang=F.coalesce("_own.lang", "lang_pred"))

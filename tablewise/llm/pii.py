@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import materialised, table
+from .common import materialised, packed, table, unpacked
 
 #: Formats, in the order that spans are listed in. The repeats give nothing back, so long runs take linear time.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -185,8 +185,7 @@ def corpus_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Stage: replace personal data by its kind, and bring n_chars up to date."""
-    found = find_personal_data(docs.withColumn("_text", F.col("text")))
+    found = find_personal_data(packed(docs).withColumn("_text", F.col("text")))
     cleaned = found.withColumn("text", F.when(F.col("_text").isNotNull(), masked(F.col("_text"), *KINDS, FOUND)))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    counted = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return unpacked(cleaned, docs.columns, **counted)

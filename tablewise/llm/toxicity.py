@@ -13,10 +13,12 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import fold, slices, table
+from .common import fold, packed, slices, table, unpacked
 
 #: About so many labelled documents are learned from.
 LABELLED_TEXTS = 5000
@@ -30,7 +32,7 @@ BUCKETS = 1 << 18
 #: Words that a task remembers the weights of.
 REMEMBERED = 400_000
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 #: Words, and the signs that end a sentence. Doubled signs stand for emphasis and end none.
 TOKEN = re.compile(r"[^\W\d_]+|(?<![.!?])[.!?](?![.!?])|\n")
@@ -50,9 +52,9 @@ class Bags:
 
     def __init__(self) -> None:
         self.index: dict[str, int] = dict.fromkeys(ENDS, 0)
-        self.features = [[BUCKETS] * 4]
+        self.features = np.full((1, 4), BUCKETS, np.int32)
 
-    def read(self, texts: list[str], learn_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[int]]]:
+    def read(self, texts: list[str], learn_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Word of each token, sentence of each token, document of each sentence, and features of all words."""
         tokens: list[str] = []
         ends = []
@@ -67,7 +69,7 @@ class Bags:
             lost = [tokens[i] for i in missing.tolist()]
             new = {word: i for i, word in enumerate(dict.fromkeys(lost), len(known))}
             words[missing] = list(map(new.__getitem__, lost))
-            known = known + [features(word) for word in new]
+            known = np.concatenate([known, np.array([features(word) for word in new], np.int32)])
             if len(self.index) < learn_words:
                 self.index.update(new)
                 self.features = known
@@ -109,7 +111,7 @@ class ToxicityModel:
         known = bags.features
         del bags, parts
         filled = np.unique(sentences)
-        buckets, inverse = np.unique(np.array(known), return_inverse=True)
+        buckets, inverse = np.unique(known, return_inverse=True)
         inverse = inverse.reshape(-1, 4)
         theta, squares = np.zeros(len(buckets)), np.full(len(buckets), 1e-8)
         share = labels.mean()
@@ -144,7 +146,7 @@ class ToxicityModel:
         words, sentences, documents, known = bags.read(texts, REMEMBERED)
         words, sentences = distinct_words(words, sentences)
         used, at = np.unique(words, return_inverse=True)
-        value = self.weights[np.array([known[i] for i in used.tolist()], np.int64).reshape(-1, 4)].sum(1)
+        value = self.weights[known[used]].sum(1)
         first = np.flatnonzero(np.diff(sentences, prepend=-1))
         if not len(first):
             return np.zeros(0), np.zeros(0, np.int64)
@@ -188,15 +190,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
                 sentences = [s for i, s in enumerate(sentences) if i in blamed]
             yield score, sentences
 
-    @F.pandas_udf("score double, offending array<string>")
-    def predicted(texts):
-        import pandas as pd
+    kind = pa.struct([("score", pa.float64()), ("offending", pa.list_(pa.string()))])
 
-        values = texts.tolist()
-        found = []
-        for i, j in slices(np.fromiter(map(len, values), np.int64, len(values)), CHUNK_BYTES):
-            found += scored(values[i:j])
-        return pd.DataFrame(found, columns=["score", "offending"])
+    @F.arrow_udf("score double, offending array<string>")
+    def predicted(texts: pa.Array) -> pa.Array:
+        # Only a part of the batch is held as Python strings at a time.
+        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        parts = (scored(texts.slice(i, j - i).to_pylist()) for i, j in slices(sizes, CHUNK_BYTES))
+        return pa.array([{"score": score, "offending": offending} for part in parts for score, offending in part], kind)
 
     if model is None:
         return docs.withColumns({"score": F.lit(0.0), "offending": F.array().cast("array<string>")})
@@ -216,4 +217,4 @@ def corpus_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Filter stage: drop documents that score as toxic."""
     model = fit_toxicity(docs, table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    return unpacked(score_toxicity(packed(docs), model).where("score < 0.5"), docs.columns)
