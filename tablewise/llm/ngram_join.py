@@ -53,8 +53,8 @@ def node_of(own: np.ndarray) -> int:
 
 
 def bit_sketch(own: np.ndarray) -> bytes:
-    """Parity of the elements that fall on each bit, with about one bit for each element (a power of two, 64 at least)."""
-    bits = 1 << max(6, len(own).bit_length())
+    """Parity of the elements that fall on each bit, with four to eight bits for each element (a power of two, 64 at least)."""
+    bits = 1 << max(6, len(own).bit_length() + 2)
     return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
@@ -170,15 +170,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for nodes, texts in rows(batch, CHUNK_BYTES, "node", "text"):
-                yield pa.RecordBatch.from_pydict({"node": nodes, "own": [shingles(t).tobytes() for t in texts]})
+            for (texts,) in rows(batch, CHUNK_BYTES, "text"):
+                sets = {node_of(own): own.tobytes() for own in map(shingles, texts)}
+                yield pa.RecordBatch.from_pydict({"node": pa.array(sets, pa.int64()), "own": pa.array(sets.values(), pa.binary())})
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             apart = map(least_difference, batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
             apart = np.fromiter(apart, np.int64, len(batch))
             keep = 7 * apart <= batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(keep))
+            yield batch.select(["a", "b", "at_a", "at_b"]).filter(pa.array(keep))
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,13 +191,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= 75 * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    size = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("doc_id").alias(f"doc_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    size = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("place").alias(f"at_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     sized = pairs.join(size("a"), "a").join(size("b"), "b").where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    pairs = materialised(sized.mapInArrow(near, "a long, b long, doc_a long, doc_b long"), "shingle_pairs")
-    side = lambda name: pairs.select(F.col(name).alias("node"), F.col(f"doc_{name}").alias("doc_id"))
-    wanted = side("a").union(side("b")).distinct()
-    found = docs.select("doc_id", text_bytes().alias("text")).join(wanted, "doc_id").select("node", "text")
-    found = materialised(found.mapInArrow(read, "node long, own binary"), "shingle_sets")
+    pairs = materialised(sized.mapInArrow(near, "a long, b long, at_a long, at_b long"), "shingle_pairs")
+    wanted = pairs.select(F.explode(F.array("at_a", "at_b")).alias("place")).distinct()
+    found = docs.join(wanted, "place", "left_semi").select(text_bytes().alias("text"))
+    # Repeated rows share a place; one of each is enough.
+    found = found.mapInArrow(read, "node long, own binary").groupBy("node").agg(F.first("own").alias("own"))
+    found = materialised(found, "shingle_sets")
     both = pairs.select("a", "b").join(found.select(F.col("node").alias("a"), F.col("own").alias("first")), "a")
     both = both.join(found.select(F.col("node").alias("b"), F.col("own").alias("second")), "b")
     return materialised(both.select("a", "b", "first", "second").mapInArrow(alike, "a long, b long"), "shingle_links")
@@ -256,23 +258,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Two texts are linked if their sets of five-word shingles have a similarity
     of 0.75 or more; component_id is the smallest doc_id reachable over links.
     Null texts and those without words have no shingles and stay alone.  Rows
-    that share a doc_id are all kept.  Other columns are left out.
+    whose doc_id is null or repeated are all kept and link others as any row does.  Other columns are left out.
     """
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_ids, texts in rows(batch, CHUNK_BYTES, "doc_id", "text"):
+            for doc_ids, places, texts in rows(batch, CHUNK_BYTES, "doc_id", "place", "text"):
                 sets = list(map(shingles, texts))
                 nodes = [node_of(own) if len(own) else None for own in sets]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(doc_ids, pa.int64()), "n_shingles": pa.array(map(len, sets), pa.int64()), "node": pa.array(nodes, pa.int64()),
-                    "sketch": pa.array(map(bit_sketch, sets), pa.binary()),
+                    "sketch": pa.array(map(bit_sketch, sets), pa.binary()), "place": pa.array(places, pa.int64()),
                 })
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    all_sets = docs.select("doc_id", text_bytes().alias("text")).mapInArrow(described, "doc_id long, n_shingles long, node long, sketch binary")
+    # A text is found again by what its row holds, as a doc_id can be null or repeated.
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("place"))
+    described_as = "doc_id long, n_shingles long, node long, sketch binary, place long"
+    all_sets = docs.select("doc_id", "place", text_bytes().alias("text")).mapInArrow(described, described_as)
     all_sets = materialised(all_sets, "shingle_counts")
-    first = [F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")]
+    first = [F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("place").alias("place")]
     sets = materialised(all_sets.where("node is not null").groupBy("node").agg(*first), "shingle_nodes")
     meetings = _meetings(docs)
     pairs = meetings.where("b is not null").select("a", "b").distinct()
