@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import clustering
 from tablewise.session import report, run_dir, write_table
-from tablewise.sources.lines import parse_flower_lines, write_parsed
+from tablewise.sources.lines import Parsed, also_required, parse_flower_lines, write_parsed
 from tablewise.sources.tables import read_table
 
 K = 3
@@ -47,10 +47,15 @@ def flower_point_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.rows.groupBy(F.size("point").cast("int").alias("width")).agg(F.count(F.lit(1)).alias("n_points"))
 
 
-def points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four-value points; other widths are set aside."""
+def measured_lines(spark: SparkSession, tables_dir: str, out: str) -> Parsed:
+    """Four-value points, and all other lines in quarantine, parsed once and written under ``out``."""
     parsed, _ = _parsed(spark, tables_dir)
-    return parsed.rows.where(F.size("point") == WIDTH)
+    return write_parsed(also_required(parsed, F.size("point") == WIDTH, "not four values"), f"{out}/lines")
+
+
+def points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-value points; lines without one are quarantined in the shared folder."""
+    return measured_lines(spark, tables_dir, run_dir(spark, "flower_points")).rows
 
 
 def _fixed_centres(pts: DataFrame):
@@ -70,9 +75,8 @@ def flower_costs_fixed_centres(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def fit(spark: SparkSession, tables_dir: str, seed: int = SEED, pts: DataFrame | None = None):
-    """Points spread over the cluster and cached for the Lloyd passes, the start and the fitted centres."""
-    source = points(spark, tables_dir) if pts is None else pts
-    pts = source.repartition(spark.sparkContext.defaultParallelism).persist()
+    """Points cached for the Lloyd passes, the start and the fitted centres."""
+    pts = (points(spark, tables_dir) if pts is None else pts).persist()
     start = clustering.seeded_start(pts, K, seed, "line_no")
     centres, _ = clustering.fit_kmeans(pts, start, MAX_ITER)
     return pts, start, centres
@@ -88,7 +92,7 @@ def flower_kmeans_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     distances over a few starts guards against that.  Points are parsed and
     cached once for all runs.
     """
-    pts = points(spark, tables_dir).repartition(spark.sparkContext.defaultParallelism).persist()
+    pts = points(spark, tables_dir).persist()
     runs = []
     for seed in RESTART_SEEDS:
         start = clustering.seeded_start(pts, K, seed, "line_no")
@@ -135,14 +139,9 @@ def flower_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Parse, cluster and assign every point; writes centres and quarantine, reports both costs
     and the probe point's cluster."""
     out = out_dir or run_dir(spark, "flower_clustering_job")
-    parsed, headers = _parsed(spark, tables_dir)
-    # Parsed once: the quarantine and the clustered points both read these tables.
-    parsed_points, unreadable, _ = write_parsed(parsed, f"{out}/lines")
-    write_table(unreadable.unionByName(
-        parsed_points.where(F.size("point") != WIDTH).select(
-            "line_no", F.lit(None).cast("string").alias("line"), F.lit("not four values").alias("reason"))
-    ), f"{out}/quarantine")
-    pts, start, centres = fit(spark, tables_dir, pts=parsed_points.where(F.size("point") == WIDTH))
+    parsed = measured_lines(spark, tables_dir, out)
+    write_table(parsed.quarantine, f"{out}/quarantine")
+    pts, start, centres = fit(spark, tables_dir, pts=parsed.rows)
     write_table(clustering.centres_frame(spark, centres), f"{out}/centres")
     assigned = write_table(clustering.assign(pts, centres).select("line_no", "cluster", "distance", "squared_distance"),
                            f"{out}/assignments")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.functions.text import strip_outer, to_decimal, to_int64
@@ -30,6 +30,12 @@ def _split(checked: DataFrame, row_cols: list[str]) -> Parsed:
     return Parsed(rows, quarantine, checked)
 
 
+def also_required(parsed: Parsed, valid: Column, reason: str) -> Parsed:
+    """``parsed`` with rows that are not ``valid`` moved to the quarantine, with their line and ``reason``."""
+    failed = F.when(~valid, F.lit(reason))
+    return _split(parsed.checked.withColumn("reason", F.coalesce("reason", failed)), parsed.rows.columns)
+
+
 def write_parsed(parsed: Parsed, path: str, mode: str = "errorifexists") -> Parsed:
     """Write parsed rows and quarantined lines in one pass; return both read back.
 

@@ -72,3 +72,14 @@ def test_restarts_mark_lowest_cost(spark, sf0001):
     assert len(best) == 1
     assert best[0]["sum_squared_distance"] == min(r["sum_squared_distance"] for r in rows)
     assert all(1 <= r["iterations"] <= flowers.MAX_ITER for r in rows)
+
+
+def test_other_widths_are_quarantined_with_their_text(spark, sf001, scratch):
+    flowers.flower_clustering_job(spark, sf001, f"{scratch}/job")
+    quarantine = {row["line_no"]: row for row in spark.read.parquet(f"{scratch}/job/quarantine").collect()}
+    lines = {row["line_no"]: row["line"] for row in spark.read.parquet(f"{sf001}/flower_lines.parquet").collect()}
+    unreadable = {row["line_no"] for row in flowers.flower_lines_quarantine(spark, sf001).collect()}
+    assert any(row["reason"] == "not four values" for row in quarantine.values()) and unreadable < set(quarantine)
+    assert all(row["line"] == lines[line_no] and row["reason"] for line_no, row in quarantine.items())
+    headers = sum("sepallength" in (line or "") for line in lines.values())
+    assert len(quarantine) + flowers.points(spark, sf001).count() + headers == len(lines)
