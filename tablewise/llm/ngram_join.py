@@ -5,9 +5,11 @@ segment's hashes.  Every element that two sets don't share changes one segment
 at most, so sets that are similar enough agree in some segment.  Segments are
 made for each band of set sizes, and sets that meet in one are compared.
 
-Equal sets are one node from the start.  Nodes that meet in a crowded segment
-are first compared with one of them only; whatever that leaves apart is then
-compared in full, so no link is lost.
+Equal sets are one node from the start.  The smallest node of a segment is its
+hub, and segments with the same hub are one group, so near copies that share
+hundreds of segments meet a few times only.  In a group, each node is first
+linked to the hub or else to the node nearest to it; whatever that leaves apart
+is then compared in full, so no link is lost.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +28,6 @@ from .common import materialised, rows, table, text_bytes
 #: Words of a shingle.
 WORDS = 5
 
-#: Nodes that meet in a segment and are compared all with all at once. In larger groups, links found first spare most pairs.
-CROWD = 8
-
 CHUNK_BYTES = 4 << 20
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
@@ -58,15 +58,6 @@ def bit_sketch(own: np.ndarray) -> bytes:
     return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
-def least_difference(first: bytes, second: bytes) -> int:
-    """Bits in which two sketches differ: the two sets differ in at least so many elements.
-
-    The longer sketch is first folded to the length of the shorter.
-    """
-    x, y = sorted((np.frombuffer(first, np.uint64), np.frombuffer(second, np.uint64)), key=len)
-    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
-
-
 def bands() -> Iterator[tuple[int, int, int]]:
     """Bands of set sizes: first size, first size of the next band, and most elements not shared by linked sets.
 
@@ -108,28 +99,8 @@ def segment_keys(own: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _runs(keys: np.ndarray, *others: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows of each key that has several, sorted by key."""
-    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else np.zeros(0, np.int64)
-    ends = np.append(starts[1:], len(keys))
-    several = np.flatnonzero(ends - starts > 1)
-    for i, j in zip(starts[several].tolist(), ends[several].tolist()):
-        yield tuple(x[i:j] for x in others)
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-    """Columns of a partition, sorted by the first two; partitions are small by their number."""
-    held = list(batches)
-    if not held:
-        return []
-    columns = [c.to_numpy() for c in pa.Table.from_batches(held).combine_chunks().columns]
-    order = np.lexsort(columns[1::-1])
-    return [c[order] for c in columns]
-
-
 def _meetings(docs: DataFrame) -> DataFrame:
-    """Groups of nodes with a common key: pairs (a, b) of small groups and of each large group's first node with the
-    others, and the members of large groups as (key, a)."""
+    """hub and node, once each: two nodes with a common key are together under at least one hub, which is a node itself."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,29 +111,56 @@ def _meetings(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64), "node": nodes})
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = _gathered(batches)
-        if not columns:
+        held = list(batches)
+        if not held:
             return
-        keys, nodes = columns
-        fresh = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
-        keys, nodes = keys[fresh], nodes[fresh]
-        pairs, large = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
-        for own, key in _runs(keys, nodes, keys):
-            if len(own) <= CROWD:
-                i, j = np.triu_indices(len(own), 1)
-                pairs.append(np.stack([own[i], own[j]], 1))
-            else:
-                pairs.append(np.stack([np.full(len(own) - 1, own[0]), own[1:]], 1))
-                large.append(np.stack([key, own], 1))
-        pairs = np.unique(np.concatenate(pairs), axis=0)
-        large = np.concatenate(large)
-        yield pa.RecordBatch.from_pydict({
-            "key": pa.array([None] * len(pairs) + large[:, 0].tolist(), pa.int64()),
-            "a": np.append(pairs[:, 0], large[:, 1]), "b": pa.array(pairs[:, 1].tolist() + [None] * len(large), pa.int64()),
-        })
+        keys, nodes = (c.to_numpy() for c in pa.Table.from_batches(held).combine_chunks().columns)
+        order = np.lexsort([nodes, keys])
+        keys, nodes = keys[order], nodes[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        sizes = np.diff(np.append(starts, len(keys)))
+        hubs = np.repeat(nodes[starts], sizes)
+        # A key whose last node is its first has one node only.
+        shared = np.repeat(nodes[starts + sizes - 1] != nodes[starts], sizes)
+        found = np.unique(np.stack([hubs[shared], nodes[shared]], 1), axis=0)
+        yield pa.RecordBatch.from_pydict({"hub": found[:, 0], "node": found[:, 1]})
 
     keys = docs.select(text_bytes().alias("text")).mapInArrow(keyed, "key long, node long")
-    return materialised(keys.repartition("key").mapInArrow(met, "key long, a long, b long"), "shingle_meetings")
+    return materialised(keys.repartition("key").mapInArrow(met, "hub long, node long").distinct(), "shingle_meetings")
+
+
+def near_in_group(sizes: np.ndarray, sketches: list[np.ndarray], roots: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each set of a group, later ones that may be linked to it and have another root, and how far apart they are.
+
+    Two sets differ in at least as many elements as their sketches in bits.  A
+    longer sketch is first folded to the length of the shorter; ``sketches``
+    come in order of length.
+    """
+    start, folded = 0, np.zeros((0, 0), np.uint64)
+    for i in range(len(sketches) - 1):
+        width = len(sketches[i])
+        if width != folded.shape[1]:
+            start, folded = i, np.stack([np.bitwise_xor.reduce(x.reshape(-1, width)) for x in sketches[i:]])
+        apart = np.bitwise_count(folded[i + 1 - start :] ^ folded[i - start]).sum(1, dtype=np.int64)
+        both = sizes[i + 1 :] + sizes[i]
+        fits = 4 * np.minimum(sizes[i + 1 :], sizes[i]) >= 3 * np.maximum(sizes[i + 1 :], sizes[i])
+        near = np.flatnonzero((7 * apart <= both) & fits & (roots[i + 1 :] != roots[i]))
+        if len(near):
+            yield i, near + i + 1, apart[near] / both[near]
+
+
+def nearest_pairs(near: Iterator[tuple[int, np.ndarray, np.ndarray]], hub: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """One pair for each of ``n`` sets that has any: with the hub if that is near, else with the nearest set."""
+    least, partner = np.full(n, np.inf), np.full(n, -1)
+    for i, others, apart in near:
+        apart = np.where((others == hub) | (i == hub), -1.0, apart)
+        closer = apart < least[others]
+        least[others[closer]], partner[others[closer]] = apart[closer], i
+        best = np.argmin(apart)
+        if apart[best] < least[i]:
+            least[i], partner[i] = apart[best], others[best]
+    own = np.flatnonzero(partner >= 0)
+    return own, partner[own]
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -174,13 +172,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 sets = {node_of(own): own.tobytes() for own in map(shingles, texts)}
                 yield pa.RecordBatch.from_pydict({"node": pa.array(sets, pa.int64()), "own": pa.array(sets.values(), pa.binary())})
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            apart = map(least_difference, batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
-            apart = np.fromiter(apart, np.int64, len(batch))
-            keep = 7 * apart <= batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-            yield batch.select(["a", "b", "at_a", "at_b"]).filter(pa.array(keep))
-
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -191,9 +182,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(100 * shared >= 75 * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    size = lambda name: sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("place").alias(f"at_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    sized = pairs.join(size("a"), "a").join(size("b"), "b").where("4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
-    pairs = materialised(sized.mapInArrow(near, "a long, b long, at_a long, at_b long"), "shingle_pairs")
+    place = lambda name: sets.select(F.col("node").alias(name), F.col("place").alias(f"at_{name}"))
+    pairs = materialised(pairs.join(place("a"), "a").join(place("b"), "b"), "shingle_pairs")
     wanted = pairs.select(F.explode(F.array("at_a", "at_b")).alias("place")).distinct()
     found = docs.join(wanted, "place", "left_semi").select(text_bytes().alias("text"))
     # Repeated rows share a place; one of each is enough.
@@ -225,31 +215,43 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
 
 
-def _cross_pairs(meetings: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of large groups that the links found so far leave in different components, and whose sketches are near."""
+def _near_pairs(meetings: DataFrame, sets: DataFrame, roots: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b), a < b, of nodes that meet and whose sketches are near.
 
-    def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Without ``roots`` these are one or two for each node of a group; with them,
+    all pairs of nodes that the links found so far leave in different components.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if not held:
             return
-        whole = pa.Table.from_batches(held).sort_by([("key", "ascending"), ("node", "ascending")])
-        keys, nodes, roots, sizes = (whole.column(name).to_numpy() for name in ("key", "node", "root", "n_shingles"))
-        sketches = np.array([np.frombuffer(x, np.uint64) for x in whole.column("sketch").to_pylist()] + [None], object)[:-1]
-        for own, root, size, bits in _runs(keys, nodes, roots, sizes, sketches):
-            if (root == root[0]).all():
-                continue
-            words = min(map(len, bits))
-            folded = np.stack([np.bitwise_xor.reduce(x.reshape(-1, words)) for x in bits])
-            for i in range(len(own) - 1):
-                differ = np.bitwise_count(folded[i + 1 :] ^ folded[i]).sum(1, dtype=np.int64)
-                others = own[i + 1 :][(root[i + 1 :] != root[i]) & (7 * differ <= size[i + 1 :] + size[i])]
-                if len(others):
-                    yield pa.RecordBatch.from_pydict({"a": np.full(len(others), own[i]), "b": others})
-
-    members = meetings.where("key is not null").select("key", F.col("a").alias("node"))
-    members = members.join(sets.select("node", "n_shingles", "sketch"), "node").join(roots, "node", "left")
-    members = members.select("key", "node", F.coalesce("root", "node").alias("root"), "n_shingles", "sketch")
-    return members.repartition("key").mapInArrow(apart, "a long, b long").distinct()
+        whole = pa.Table.from_batches(held)
+        whole = whole.append_column("length", pc.binary_length(whole.column("sketch")))
+        whole = whole.sort_by([("hub", "ascending"), ("length", "ascending"), ("node", "ascending")]).combine_chunks()
+        hubs, nodes, roots_, sizes = (whole.column(name).to_numpy() for name in ("hub", "node", "root", "n_shingles"))
+        starts = np.flatnonzero(np.append(True, hubs[1:] != hubs[:-1])).tolist()
+        for i, j in zip(starts, [*starts[1:], len(hubs)]):
+            own = nodes[i:j]
+            sketches = [np.frombuffer(x, np.uint64) for x in whole.column("sketch").slice(i, j - i).to_pylist()]
+            near = near_in_group(sizes[i:j], sketches, roots_[i:j])
+            if first_links:
+                near = [nearest_pairs(near, int(np.flatnonzero(own == hubs[i])[0]), j - i)]
+            else:
+                near = ((np.full(len(others), x), others) for x, others, _ in near)
+            for x, y in near:
+                if len(x):
+                    yield pa.RecordBatch.from_pydict({"a": np.minimum(own[x], own[y]), "b": np.maximum(own[x], own[y])})
+
+    first_links = roots is None
+    if first_links:
+        members = meetings.withColumn("root", F.col("node"))
+    else:
+        members = meetings.join(roots, "node", "left").select("hub", "node", F.coalesce("root", "node").alias("root"))
+        divided = members.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+        members = members.join(divided.select("hub"), "hub", "left_semi")
+    members = members.join(sets.select("node", "n_shingles", "sketch"), "node").select("hub", "node", "root", "n_shingles", "sketch")
+    return members.repartition("hub").mapInArrow(compared, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -279,11 +281,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = [F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("place").alias("place")]
     sets = materialised(all_sets.where("node is not null").groupBy("node").agg(*first), "shingle_nodes")
     meetings = _meetings(docs)
-    pairs = meetings.where("b is not null").select("a", "b").distinct()
+    pairs = materialised(_near_pairs(meetings, sets), "shingle_neighbours")
     links = _verified(pairs, sets, docs)
     roots = components(links)
-    crossing = _cross_pairs(meetings, roots, sets).join(pairs, ["a", "b"], "left_anti")
-    crossing = materialised(crossing, "shingle_crossings")
+    crossing = materialised(_near_pairs(meetings, sets, roots).join(pairs, ["a", "b"], "left_anti"), "shingle_crossings")
     if not crossing.isEmpty():
         roots = components(links.union(_verified(crossing, sets, docs)))
     rooted = sets.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
