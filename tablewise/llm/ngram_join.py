@@ -28,6 +28,9 @@ from .common import materialised, rows, table, text_bytes
 #: Words of a shingle.
 WORDS = 5
 
+#: Nodes of a group that are compared all with all at once. In larger groups, links found first spare most pairs.
+CROWD = 8
+
 CHUNK_BYTES = 4 << 20
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
@@ -52,9 +55,9 @@ def node_of(own: np.ndarray) -> int:
     return xxh3_64_intdigest(own.tobytes()) >> 1
 
 
-def bit_sketch(own: np.ndarray) -> bytes:
-    """Parity of the elements that fall on each bit, with four to eight bits for each element (a power of two, 64 at least)."""
-    bits = 1 << max(6, len(own).bit_length() + 2)
+def bit_sketch(own: np.ndarray, finer: int = 0) -> bytes:
+    """Parity of the elements that fall on each bit, with one or two bits for each element (a power of two, 64 at least), doubled ``finer`` times."""
+    bits = 1 << max(6, len(own).bit_length() + finer)
     return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
@@ -76,7 +79,9 @@ def segment_keys(own: np.ndarray) -> np.ndarray:
 
     A set has keys in its own band and, if it can be the smaller of a pair
     there, in those above.  Empty segments give no key unless the set has so
-    few others that a partner might agree in empty ones alone.
+    few others that a partner might agree in empty ones alone; a partner differs in
+    a third of the set's own size at most.  Keys have 48 bits, which keeps their
+    shuffle small; sets that meet by chance are told apart later.
     """
     found = []
     for band, (first, after, apart) in enumerate(bands()):
@@ -84,18 +89,18 @@ def segment_keys(own: np.ndarray) -> np.ndarray:
             break
         if len(own) >= after or not apart:
             continue
-        segments = np.uint64(apart + apart // 2 + 4)
+        segments = np.uint64(apart + apart // 8 + 4)
         place = (own >> np.uint64(33)) % segments
         order = np.argsort(place, kind="stable")
         place, hashes = place[order], own[order] * _MIX[0]
         starts = np.flatnonzero(np.diff(place.astype(np.int64), prepend=-1))
         parity = np.bitwise_xor.reduceat(hashes, starts)
         used = place[starts]
-        if len(starts) <= apart:
+        if len(starts) <= min(apart, len(own) // 3):
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), used)
             parity, used = np.concatenate([parity, np.zeros(len(empty), np.uint64)]), np.concatenate([used, empty])
         mixed = (parity ^ (used * _MIX[1]) ^ (_MIX[2:3] * np.uint64(band + 1))) * _MIX[3]
-        found.append(mixed ^ (mixed >> np.uint64(31)))
+        found.append((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(16))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -218,8 +223,9 @@ def components(links: DataFrame) -> DataFrame:
 def _near_pairs(meetings: DataFrame, sets: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Pairs (a, b), a < b, of nodes that meet and whose sketches are near.
 
-    Without ``roots`` these are one or two for each node of a group; with them,
-    all pairs of nodes that the links found so far leave in different components.
+    Without ``roots`` these are all pairs of small groups and one for each node
+    of a large one; with them, all pairs of large groups that the links found so
+    far leave in different components.  The second time, finer sketches leave few false pairs.
     """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +241,7 @@ def _near_pairs(meetings: DataFrame, sets: DataFrame, roots: DataFrame | None =
             own = nodes[i:j]
             sketches = [np.frombuffer(x, np.uint64) for x in whole.column("sketch").slice(i, j - i).to_pylist()]
             near = near_in_group(sizes[i:j], sketches, roots_[i:j])
-            if first_links:
+            if first_links and j - i > CROWD:
                 near = [nearest_pairs(near, int(np.flatnonzero(own == hubs[i])[0]), j - i)]
             else:
                 near = ((np.full(len(others), x), others) for x, others, _ in near)
@@ -248,9 +254,9 @@ def _near_pairs(meetings: DataFrame, sets: DataFrame, roots: DataFrame | None =
         members = meetings.withColumn("root", F.col("node"))
     else:
         members = meetings.join(roots, "node", "left").select("hub", "node", F.coalesce("root", "node").alias("root"))
-        divided = members.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-        members = members.join(divided.select("hub"), "hub", "left_semi")
-    members = members.join(sets.select("node", "n_shingles", "sketch"), "node").select("hub", "node", "root", "n_shingles", "sketch")
+        divided = members.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
+        members = members.join(divided.where(f"least < most and n > {CROWD}"), "hub", "left_semi")
+    members = members.join(sets.select("node", "n_shingles", F.col("rough" if first_links else "fine").alias("sketch")), "node").select("hub", "node", "root", "n_shingles", "sketch")
     return members.repartition("hub").mapInArrow(compared, "a long, b long").distinct()
 
 
@@ -270,15 +276,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 nodes = [node_of(own) if len(own) else None for own in sets]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(doc_ids, pa.int64()), "n_shingles": pa.array(map(len, sets), pa.int64()), "node": pa.array(nodes, pa.int64()),
-                    "sketch": pa.array(map(bit_sketch, sets), pa.binary()), "place": pa.array(places, pa.int64()),
+                    "rough": pa.array(map(bit_sketch, sets), pa.binary()), "fine": pa.array((bit_sketch(own, 2) for own in sets), pa.binary()),
+                    "place": pa.array(places, pa.int64()),
                 })
 
     # A text is found again by what its row holds, as a doc_id can be null or repeated.
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("place"))
-    described_as = "doc_id long, n_shingles long, node long, sketch binary, place long"
+    described_as = "doc_id long, n_shingles long, node long, rough binary, fine binary, place long"
     all_sets = docs.select("doc_id", "place", text_bytes().alias("text")).mapInArrow(described, described_as)
     all_sets = materialised(all_sets, "shingle_counts")
-    first = [F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.min("place").alias("place")]
+    first = [F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rough").alias("rough"), F.first("fine").alias("fine"), F.min("place").alias("place")]
     sets = materialised(all_sets.where("node is not null").groupBy("node").agg(*first), "shingle_nodes")
     meetings = _meetings(docs)
     pairs = materialised(_near_pairs(meetings, sets), "shingle_neighbours")
