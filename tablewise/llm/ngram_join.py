@@ -256,7 +256,8 @@ def _near_pairs(meetings: DataFrame, sets: DataFrame, roots: DataFrame | None =
         members = meetings.join(roots, "node", "left").select("hub", "node", F.coalesce("root", "node").alias("root"))
         divided = members.groupBy("hub").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n"))
         members = members.join(divided.where(f"least < most and n > {CROWD}"), "hub", "left_semi")
-    members = members.join(sets.select("node", "n_shingles", F.col("rough" if first_links else "fine").alias("sketch")), "node").select("hub", "node", "root", "n_shingles", "sketch")
+    sketches = sets.select("node", "n_shingles", F.col("rough" if first_links else "fine").alias("sketch"))
+    members = members.join(sketches, "node").select("hub", "node", "root", "n_shingles", "sketch")
     return members.repartition("hub").mapInArrow(compared, "a long, b long").distinct()
 
 
@@ -285,7 +286,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described_as = "doc_id long, n_shingles long, node long, rough binary, fine binary, place long"
     all_sets = docs.select("doc_id", "place", text_bytes().alias("text")).mapInArrow(described, described_as)
     all_sets = materialised(all_sets, "shingle_counts")
-    first = [F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("rough").alias("rough"), F.first("fine").alias("fine"), F.min("place").alias("place")]
+    first = [F.min(c).alias(c) for c in ("doc_id", "place")] + [F.first(c).alias(c) for c in ("n_shingles", "rough", "fine")]
     sets = materialised(all_sets.where("node is not null").groupBy("node").agg(*first), "shingle_nodes")
     meetings = _meetings(docs)
     pairs = materialised(_near_pairs(meetings, sets), "shingle_neighbours")

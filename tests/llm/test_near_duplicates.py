@@ -22,3 +22,26 @@ def test_rows_without_a_doc_id_of_their_own_link_others(spark):
     found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     expected = [(2, 100, 1), (None, 89, 1), (None, 89, 1), (1, 72, 1), (7, 56, 7), (None, 56, 7), (7, 100, 1), (None, 0, None), (9, 0, 9)]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_large_groups_of_copies_equal_brute_force(spark):
+    # Made up for the test: copies of one text with ever more words replaced, and texts that only share a passage.
+    rng = random.Random(8)
+    source, passage = rng.choices(WORDS, k=120), rng.choices(WORDS, k=55)
+    texts = []
+    for i in range(90):
+        words = list(source)
+        for k in range(i % 7):
+            words[rng.randrange(120)] = f"new{i}x{k}"
+        texts.append(words)
+    texts += [passage + rng.choices(WORDS, k=rng.randint(5, 60)) for _ in range(60)]
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(group))
