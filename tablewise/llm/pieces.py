@@ -19,6 +19,9 @@ SPACE = r" \t-\r\x85\xa0  -     　"
 #: No token of a split-then-merge tokenizer reaches over the end of such a piece.
 PIECE = re.compile(rf"[{SPACE}]*[^\W_]+|[{SPACE}]*(?:[^\w{SPACE}]|_)+[^\W_]*|[{SPACE}]+")
 
+#: The same without white space, for vocabularies that drop it.
+BARE_PIECE = re.compile(rf"[^\W_]+|(?:[^\w{SPACE}]|_)+[^\W_]*")
+
 #: Pieces that a task remembers. Further ones are encoded again whenever they occur.
 REMEMBERED = 300_000
 
@@ -26,6 +29,11 @@ REMEMBERED = 300_000
 CHUNK_CHARS = 1 << 20
 
 
+#: A sign that stands between pieces which are encoded together, and how many of them are.
+MARK = "\x01"
+TOGETHER = 200
+
+
 class PieceEncoder:
     """Token ids of whole texts by a ``tokenizers`` vocabulary file.
 
@@ -40,19 +48,43 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.composes = "NFC" in str(self.tokenizer.normalizer)
+        mark, apart, around = (self._ids([x])[0] for x in (MARK, "a", f"a {MARK} a"))
+        self.mark = mark[0] if around == [*apart, mark[0], *apart] else None
+        self.find = (PIECE if self.mark is None else BARE_PIECE).findall
+        self.lowers = self._ids(["A"]) == self._ids(["a"])
         self.remembered = remembered
         self.index: dict[str, int] = {}
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in one array, and the number of ids of each.
+
+        Where the vocabulary drops white space, pieces are encoded many at a
+        time with a mark after each, which costs less than a call for each.
+        """
+        if self.mark is None or any(MARK in piece for piece in pieces):
+            found = self._ids(pieces)
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+        after = f" {MARK} "
+        found = self._ids([after.join(pieces[i : i + TOGETHER]) + after for i in range(0, len(pieces), TOGETHER)])
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        marks = ids == self.mark
+        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
+
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in one array, and the number of ids of each text."""
         pieces: list[str] = []
         ends = [0]
         for text in texts:
-            if self.composes and not text.isascii():
+            if text.isascii():
+                text = text.lower() if self.lowers else text
+            elif self.composes:
                 text = unicodedata.normalize("NFC", text)
-            pieces += PIECE.findall(text)
+            pieces += self.find(text)
             ends.append(len(pieces))
         rows = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
         starts, ids = self.starts, self.ids
@@ -60,9 +92,9 @@ class PieceEncoder:
         if missing.size:
             lost = [pieces[i] for i in missing.tolist()]
             new = {piece: i for i, piece in enumerate(dict.fromkeys(lost), len(starts) - 1)}
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)]
-            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-            starts = np.concatenate([starts, starts[-1] + np.cumsum(list(map(len, found)), dtype=np.int64)])
+            found, sizes = self._encoded(list(new))
+            ids = np.concatenate([ids, found])
+            starts = np.concatenate([starts, starts[-1] + np.cumsum(sizes)])
             rows[missing] = list(map(new.__getitem__, lost))
             if len(self.index) < self.remembered:
                 self.index.update(new)

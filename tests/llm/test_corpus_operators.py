@@ -48,7 +48,7 @@ def test_pieces_equal_whole_texts(name):
     whole = Tokenizer.from_file(tokenizer_file(name))
     whole.encode_special_tokens = True
     letters = random.Random(5)
-    texts = [t or "" for t in TEXTS] + ["".join(letters.choices(" \n\t'sStre.,!_-12é́\xa0\x1c", k=50)) for _ in range(500)]
+    texts = [t or "" for t in TEXTS] + ["".join(letters.choices(" \n\t\x01'sStre.,!_-12é́\xa0\x1c", k=50)) for _ in range(500)]
     encoder = PieceEncoder(tokenizer_file(name), remembered=50)
     for _ in range(2):
         ids, counts = encoder.encode(texts)
