@@ -105,6 +105,21 @@ def test_bpe_equals_tiktoken(docs):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_bpe_equals_tiktoken_on_random_and_very_long_words(spark):
+    import tiktoken
+
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    whole = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.read_ranks(path), special_tokens={})
+    letters = random.Random(3)
+    # Made up for the test: short texts with runs of space, repeated ones among them, and one word of many letters.
+    texts = ["".join(letters.choices("  \n\t\x1c\xa0'sthe12.é́", k=20)) for _ in range(2000)] * 2
+    texts.append("".join(letters.choices(["the", "ing", "x", "é", "st"], k=8000)))
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(4)
+    for row in bpe.encode_and_decode(docs, path).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == whole.encode_ordinary(texts[row.doc_id])
+        assert row.decoded.decode() == texts[row.doc_id]
+
+
 def test_near_duplicates_equal_brute_force(spark, no_docs):
     texts = list(TEXTS)
     for i in range(60):
