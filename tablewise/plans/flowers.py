@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.functions.text import strip_outer
 from tablewise.operators import clustering
 from tablewise.session import report, run_dir, write_table
 from tablewise.sources.lines import Parsed, also_required, parse_flower_lines, write_parsed
@@ -119,6 +120,30 @@ def flower_kmeans_fit(spark: SparkSession, tables_dir: str, out_dir: str | None
     return result
 
 
+def flower_cluster_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of each recorded kind in each fitted cluster, with the share of the kind's points.
+
+    The kind is the last field of a line.  It has no part in the clustering,
+    so the table shows whether the clusters find the kinds.
+    """
+    pts, _, centres = fit(spark, tables_dir)
+    kinds = read_table(spark, tables_dir, "flower_lines").select(
+        "line_no", strip_outer(F.substring_index("line", ",", -1)).alias("kind")
+    )
+    found = clustering.assign(pts, centres).select("line_no", "cluster").join(kinds, "line_no")
+    counts = [F.count_if(F.col("cluster") == j).alias(f"n_{j}") for j in range(K)]
+    per_kind = found.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), *counts)
+    cells = F.array(*(F.struct(F.lit(j).alias("cluster"), F.col(f"n_{j}").alias("n_points")) for j in range(K)))
+    result = write_table(
+        per_kind.select("kind", "n", F.inline(cells)).select(
+            "kind", "cluster", "n_points", (F.col("n_points") / F.col("n")).alias("share")
+        ),
+        run_dir(spark, "flower_cluster_kinds"),
+    )
+    pts.unpersist()
+    return result
+
+
 def _probe_row(centres):
     best = min(range(len(centres)), key=lambda j: (sum((a - b) ** 2 for a, b in zip(PROBE, centres[j])), j))
     dist = sum((a - b) ** 2 for a, b in zip(PROBE, centres[best])) ** 0.5

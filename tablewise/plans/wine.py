@@ -202,6 +202,32 @@ def wine_tree_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_class.withColumn("accuracy", F.lit(accuracy).cast("double"))
 
 
+def model_errors(predicted: DataFrame, actual: str, models: list[str]) -> DataFrame:
+    """Test error of each of ``models``, which are columns of predictions for ``actual``, in one pass."""
+    spread = F.var_pop(actual) * F.count(actual)
+    rows = []
+    for model in models:
+        error = F.col(model) - F.col(actual)
+        squares = F.sum(error * error)
+        rows.append(F.struct(
+            F.lit(model).alias("model"), F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"), F.when(spread > 0, 1 - squares / spread).alias("r2"),
+        ))
+    return predicted.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def wine_model_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test error of the quality regression and the quality tree, beside always predicting the mean train quality."""
+    q = fit_quality_tree(spark, tables_dir)
+    linear = fit_source_linear(q.train)
+    mean = q.train.agg(F.avg("quality")).first()[0]
+    value = sum((F.col("features")[i] * float(c) for i, c in enumerate(linear.coefficients)), F.lit(float(linear.intercept)))
+    scored = trees.predict(q.model, q.test, "features", FEATURES).select(
+        F.col("quality").alias("actual"), value.alias("linear"), F.lit(mean).alias("mean"), "prediction"
+    )
+    return model_errors(with_value(scored, q.index, "quality").withColumnRenamed("predicted", "tree"), "actual", ["linear", "tree", "mean"])
+
+
 SWEEP_DEPTHS = (1, 2, 3, 4, 5)
 
 
