@@ -122,3 +122,18 @@ def test_validation_by_activity_covers_scored_rows(spark, sf001, fitted):
     err = ratings.validation_error(fitted).collect()[0]
     assert sum(b["n_scored"] for b in bands) == err["n_scored"]
     assert all(b["rmse"] >= 0 and b["activity_band"] is not None for b in bands)
+
+
+def test_fits_use_few_blocks_and_drop_old_shuffles(spark, monkeypatch):
+    seen, fit = [], factors.ALS.fit
+    monkeypatch.setattr(factors.ALS, "fit", lambda als, data: seen.append(als) or fit(als, data))
+    train = spark.range(300).selectExpr("id % 20 AS user_id", "id % 17 AS profile_id", "double(id % 5) AS rating")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        factors.fit_factors(train, "user_id", "profile_id", "rating", rank=2, max_iter=3, seed=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen[0].getNumUserBlocks() == seen[0].getNumItemBlocks() == factors.FIT_BLOCKS
+    assert seen[0].getCheckpointInterval() < ratings.ITERATIONS / 2
+    assert factors.fit_blocks(10 * factors.BLOCK_RATINGS, 50) == 10
