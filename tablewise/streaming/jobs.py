@@ -62,6 +62,9 @@ def utc_day(ts: str):
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
+#: Parts that a month's rows are dealt into for writing, so that no task sorts a whole month.
+MONTH_PARTS = 32
+
 _DAY_USER = "day date, user_id bigint, n bigint, s double, c bigint, month_key string"
 
 
@@ -92,7 +95,8 @@ def ratings_daily_stream_counts(spark: SparkSession, source: str, out_dir: str |
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.count("rating").alias("c")
         ).withColumn("month_key", F.date_format("day", "yyyy-MM"))
         # Partitioned by month: late rows reach back days, so a batch touches one or two months.
-        write_batch(partial.repartition("month_key"), out, "day_user", batch_id, partition_by="month_key")
+        dealt = partial.repartition("month_key", F.pmod(F.xxhash64("user_id"), F.lit(MONTH_PARTS)))
+        write_batch(dealt, out, "day_user", batch_id, partition_by="month_key")
         # Months are bounded by the calendar, so the touched list is small.
         touched = [r["month_key"] for r in partial.select("month_key").distinct().collect()]
         if touched:

@@ -66,6 +66,19 @@ def test_daily_counts_stream_restart(spark, sf001, scratch):
     assert len(got) == len(maintained) == expected.count()
 
 
+def test_daily_counts_spread_a_month(spark, scratch):
+    rows = spark.range(2000).selectExpr("id AS user_id", "id % 9 AS profile_id", "double(id % 10) AS rating", "timestamp_seconds(1767300000 + id) AS rated_at")
+    rows.write.parquet(f"{scratch}/profile_ratings.parquet")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert [row["n_raters"] for row in jobs.ratings_daily_stream_counts(spark, scratch, f"{scratch}/out").collect()] == [2000]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    month = spark.read.parquet(f"{scratch}/out/day_user").where("month_key = '2026-01'")
+    assert month.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_rating_lines_stream_exactly_once(spark, sf001, scratch):
     source, files = _stage(spark, sf001, "rating_lines", scratch, parts=3)
     out = os.path.join(scratch, "lines")
