@@ -92,3 +92,13 @@ def test_ordinary_ratings_meet_no_join(spark):
     assert sorted(map(tuple, ordinary.collect())) == [(1, 2, 3.0), (2**31 - 1, 0, 1.0)]
     users, items = (factors.outside_index(ratings.select(c), c) for c in ("user_id", "profile_id"))
     assert sorted(map(tuple, factors.mapped_ratings(ratings, "user_id", "profile_id", users, items).collect())) == [(-1, 2, 4.0), (1, -1, 5.0)]
+
+
+def test_requesters_are_written_without_block_lists(spark, monkeypatch):
+    written, write = [], recommend.write_table
+    monkeypatch.setattr(recommend, "write_table", lambda df, path: written.append(df.columns) or write(df, path))
+    vector = F.array(F.lit(1.0), (F.col("id") % 7).cast("double"))
+    requesters = spark.range(9).select(F.col("id").alias("member_id"), F.lit("F").alias("wanted"), vector.alias("factors"))
+    candidates = spark.range(90).select(F.col("id").alias("profile_id"), F.lit("F").alias("category"), vector.alias("factors"))
+    assert recommend.recommend_batch(requesters, candidates, 2, profile_block=10).count() == 18
+    assert written and not any("others" in columns for columns in written)
