@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.session import PassingTable, shuffles_dropped
+
 from .common import fold, materialised, rows, table, text_bytes
 
 #: Words of the longest context.
@@ -38,6 +40,9 @@ DIVERGENCE = 4.0
 #: Sequences that tasks look up in memory, at most; all others are joined.
 COMMON = 250_000
 
+#: Parts that the others are joined in, one after another: only one part's sequences are on disk at a time.
+JOINED_PARTS = 4
+
 #: Bits of a filter, as a power of two. It spares joins for most sequences that a table doesn't hold.
 FILTER_BITS = 27
 
@@ -97,8 +102,9 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     found = np.zeros((64, size // 8), np.uint8)
     # At most 64 rows, whatever the table's size.
     dealt = keys.select("key").repartition(F.shiftrightunsigned("key", 58))
-    for row in dealt.mapInArrow(filled, "block long, bits binary").collect():
-        found[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    with shuffles_dropped(keys.sparkSession):
+        for row in dealt.mapInArrow(filled, "block long, bits binary").collect():
+            found[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return found.reshape(-1)
 
 
@@ -182,7 +188,7 @@ def _count_sequences(docs: DataFrame, below: DataFrame, length: int) -> DataFram
 
     found = docs.select(text_bytes().alias("text")).mapInArrow(counted, "context long, suffix long, n long")
     found = found.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
-    return materialised(found.withColumn("key", key("context", "suffix")), "word_sequences")
+    return found.withColumn("key", key("context", "suffix"))
 
 
 def fit_suffix_tree(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
@@ -194,28 +200,38 @@ def fit_suffix_tree(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> S
     # Sequences of one length: key, n, and the log10 probability of the last word after the others.
     below = counts.select("key", "n", base.alias("score"))
     parts = [below.select("key", "n", F.lit(1).alias("known"), (F.col("score") - tree.unseen).alias("base"), none.alias("more"))]
+    kept = []
     for length in range(2, depth + 2):
-        found = _count_sequences(docs, below, length)
-        found = found.join(below.select(F.col("key").alias("suffix"), F.col("score").alias("lower")), "suffix")
-        contexts = found.groupBy("context").agg(F.count("*").alias("kinds"), F.sum("n").alias("kept"))
+        # Each step's table is dropped as soon as the next one is written.
+        counted = PassingTable(_count_sequences(docs, below, length), "word_sequences")
+        lower = below.select(F.col("key").alias("suffix"), F.col("score").alias("lower"))
+        lowered = PassingTable(counted.rows.join(lower, "suffix").drop("suffix"), "word_suffixes")
+        counted.drop()
+        contexts = lowered.rows.groupBy("context").agg(F.count("*").alias("kinds"), F.sum("n").alias("kept"))
         contexts = contexts.join(below.select(F.col("key").alias("context"), F.col("n").alias("uses")), "context")
         contexts = contexts.selectExpr("context", "uses", "uses - kept + kinds AS rest", "uses + kinds AS total")
         chance = F.log10((F.col("n") + F.col("rest") * F.pow(F.lit(10.0), "lower")) / F.col("total"))
-        found = materialised(found.join(contexts, "context").withColumn("chance", chance), "word_chances")
+        chances = PassingTable(lowered.rows.join(contexts, "context").withColumn("chance", chance), "word_chances")
+        lowered.drop()
         gain = F.sum(F.col("n") * (F.col("chance") - F.col("lower"))) * float(np.log(10))
         backoff = F.log10(F.first("rest") / F.first("total"))
-        stays = found.groupBy("context").agg(gain.alias("gain"), backoff.alias("backoff"), F.first("uses").alias("uses"))
-        stays = materialised(stays.where(F.col("gain") >= DIVERGENCE), "word_contexts")
-        found = found.join(stays.select("context", "backoff"), "context", "left")
+        stays = chances.rows.groupBy("context").agg(gain.alias("gain"), backoff.alias("backoff"), F.first("uses").alias("uses"))
+        stays = PassingTable(stays.where(F.col("gain") >= DIVERGENCE).drop("gain"), "word_contexts")
+        found = chances.rows.select("key", "n", "context", "lower", "chance").join(stays.rows.select("context", "backoff"), "context", "left")
         score = F.when(F.col("backoff").isNotNull(), F.col("chance")).otherwise(F.col("lower"))
         more = F.col("chance") - F.col("lower") - F.col("backoff")
-        below = materialised(found.select("key", "n", score.alias("score"), more.alias("more")), "word_scores")
+        scores = PassingTable(found.select("key", "n", score.alias("score"), more.alias("more")), "word_scores")
+        chances.drop()
+        below = scores.rows
         parts.append(below.where("more IS NOT NULL").select("key", "n", F.lit(0), none, "more"))
-        parts.append(stays.select("context", "uses", F.lit(0), none, "backoff"))
+        parts.append(stays.rows.select("context", "uses", F.lit(0), none, "backoff"))
+        kept += stays, scores
     values = reduce(DataFrame.union, parts).groupBy("key").agg(
         F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"), F.sum("more").alias("more")
     )
     tree.values = materialised(values, "suffix_tree")
+    for passing in kept:
+        passing.drop()
     return tree
 
 
@@ -275,8 +291,13 @@ def score_documents(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> Dat
     kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "text")
     schema = f"{kinds}_row long, _keys array<long>, n_tokens long, _known long, _base double, _more double"
     found = materialised(docs.select(*names, text_bytes().alias("_text")).mapInArrow(scored, schema), "scored_texts")
-    rest = found.select("_row", F.explode("_keys").alias("key")).join(tree.values, "key").groupBy("_row")
-    rest = rest.agg(*(F.sum(name).alias(f"_{name}_rest") for name in ("known", "base", "more")))
+    others = found.select("_row", F.explode("_keys").alias("key"))
+    sums = []
+    for part in range(JOINED_PARTS):
+        own = F.pmod("key", F.lit(JOINED_PARTS)) == part
+        met = others.where(own).join(tree.values.where(own).drop("n"), "key").groupBy("_row")
+        sums.append(materialised(met.agg(*(F.sum(name).alias(name) for name in ("known", "base", "more"))), "joined_sequences"))
+    rest = reduce(DataFrame.union, sums).groupBy("_row").agg(*(F.sum(name).alias(f"_{name}_rest") for name in ("known", "base", "more")))
     whole = lambda name: F.col(f"_{name}") + F.coalesce(f"_{name}_rest", F.lit(0))
     return found.drop("_keys").join(rest, "_row", "left").select(
         *names, "n_tokens", whole("known").alias("n_known"), whole("base").alias("base_score"), (whole("base") + whole("more")).alias("score")

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ import pytest
 from tablewise.llm import ann, bpe, imatch, language, ngram_join, packing, pii, suffix_tree, token_files, toxicity
 from tablewise.llm.common import tokenizer_file
 from tablewise.llm.pieces import PieceEncoder
+from tablewise.session import shared_dir
 
 WORDS = "river stone quiet lamp over under green walks the a of and to old house".split()
 
@@ -219,6 +221,14 @@ def test_contexts_are_kept_in_a_large_corpus(spark, monkeypatch):
     assert scores[0][1] > scores[0][0] + 5
 
 
+def test_suffix_tree_leaves_only_its_own_table(spark, docs):
+    shared = Path(shared_dir(spark).removeprefix("file:"), "tablewise")
+    tree = suffix_tree.fit_suffix_tree(docs, suffix_tree.count_words(docs).cache())
+    steps = "word_sequences", "word_suffixes", "word_chances", "word_contexts", "word_scores"
+    assert [path for step in steps for path in (shared / step).glob("*")] == []
+    assert tree.values.count() > 0
+
+
 def test_neighbours_match_brute_force(spark):
     random_numbers = np.random.default_rng(2)
     points = np.vstack([random_numbers.normal(size=(1500, 8)), np.ones((40, 8))])
