@@ -219,7 +219,9 @@ def als_validation_by_activity(spark: SparkSession, tables_dir: str) -> DataFram
         label = f"{lo}+" if hi is None else f"{lo}-{hi - 1}"
         cond = F.col("_train_n") >= lo if hi is None else (F.col("_train_n") >= lo) & (F.col("_train_n") < hi)
         band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
-    scored = validation_predictions(f).join(activity, "user_id")
+    # Joined before the scoring, whose first join has the same key: scored rows are not shuffled once more.
+    rows = f.validation.select("user_id", "profile_id", "rating").join(activity, "user_id")
+    scored = factors.score_rows(rows, f.model, "user_id", "profile_id")
     err = F.col("rating") - F.col("prediction")
     return scored.groupBy(band.alias("activity_band")).agg(
         F.min("_train_n").cast("bigint").alias("min_train_ratings"),
