@@ -46,6 +46,11 @@ def test_prediction_is_dot_product(spark, fitted):
         assert abs(p["prediction"] - want) < 1e-9
 
 
+def test_vectors_travel_as_floats(fitted):
+    plan = ratings.validation_predictions(fitted)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as array<float>)") == 2
+
+
 def test_recommendations_laws(spark, sf001, fitted):
     genders = members.latest_genders(spark, sf001)
     recs = ratings.recommend_for(fitted, genders, 1, "F").collect()
