@@ -14,7 +14,8 @@ is then compared in full, so no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -33,6 +34,12 @@ CROWD = 8
 
 CHUNK_BYTES = 4 << 20
 
+#: Keys are shuffled in so many turns, as they take more room than the texts. Each turn reads the texts again.
+KEY_TURNS = 2
+
+#: Rows are looked up by hash buckets first. The list of wanted buckets goes to every task, so this bounds its length.
+LOOKUP_BUCKETS = 1 << 22
+
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64)
 
 
@@ -107,13 +114,16 @@ def segment_keys(own: np.ndarray) -> np.ndarray:
 def _meetings(docs: DataFrame) -> DataFrame:
     """hub and node, once each: two nodes with a common key are together under at least one hub, which is a node itself."""
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (texts,) in rows(batch, CHUNK_BYTES, "text"):
-                sets = {node_of(own): own for own in map(shingles, texts)}
-                keys = [segment_keys(own) for own in sets.values()]
-                nodes = np.repeat(np.fromiter(sets, np.int64, len(sets)), list(map(len, keys)))
-                yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64), "node": nodes})
+    def keyed(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for (texts,) in rows(batch, CHUNK_BYTES, "text"):
+                    sets = {node_of(own): own for own in map(shingles, texts)}
+                    keys = [own[own % np.uint64(KEY_TURNS) == turn] for own in map(segment_keys, sets.values())]
+                    nodes = np.repeat(np.fromiter(sets, np.int64, len(sets)), list(map(len, keys)))
+                    yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64), "node": nodes})
+
+        return run
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -130,8 +140,12 @@ def _meetings(docs: DataFrame) -> DataFrame:
         found = np.unique(np.stack([hubs[shared], nodes[shared]], 1), axis=0)
         yield pa.RecordBatch.from_pydict({"hub": found[:, 0], "node": found[:, 1]})
 
-    keys = docs.select(text_bytes().alias("text")).mapInArrow(keyed, "key long, node long")
-    return materialised(keys.repartition("key").mapInArrow(met, "hub long, node long").distinct(), "shingle_meetings")
+    texts = docs.select(text_bytes().alias("text"))
+    found = []
+    for turn in range(KEY_TURNS):
+        keys = texts.mapInArrow(keyed(turn), "key long, node long").repartition("key")
+        found.append(materialised(keys.mapInArrow(met, "hub long, node long").distinct(), "shingle_meetings"))
+    return materialised(reduce(DataFrame.union, found).distinct(), "shingle_meetings")
 
 
 def near_in_group(sizes: np.ndarray, sketches: list[np.ndarray], roots: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -168,20 +182,30 @@ def nearest_pairs(near: Iterator[tuple[int, np.ndarray, np.ndarray]], hub: int,
     return own, partner[own]
 
 
+def rows_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose place is in ``places``; most of the others drop out before any text is shuffled."""
+    bucket = F.pmod("place", F.lit(LOOKUP_BUCKETS)).alias("_bucket")
+    near = docs.select("*", bucket).join(F.broadcast(places.select(bucket).distinct()), "_bucket", "left_semi").drop("_bucket")
+    return near.join(places, "place", "left_semi")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose sets have a similarity of 3/4 or more."""
+    """The pairs whose sets have a similarity of 3/4 or more.
+
+    Texts are shuffled and not their sets, which take several times the room.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for (texts,) in rows(batch, CHUNK_BYTES, "text"):
-                sets = {node_of(own): own.tobytes() for own in map(shingles, texts)}
-                yield pa.RecordBatch.from_pydict({"node": pa.array(sets, pa.int64()), "own": pa.array(sets.values(), pa.binary())})
+                nodes = [node_of(shingles(text)) for text in texts]
+                yield pa.RecordBatch.from_pydict({"node": pa.array(nodes, pa.int64()), "text": pa.array(texts, pa.binary())})
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for first, second in zip(batch.column("first"), batch.column("second")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (first, second))
+                x, y = shingles(first.as_py()), shingles(second.as_py())
                 at = np.minimum(np.searchsorted(x, y), len(x) - 1)
                 shared = np.count_nonzero(x[at] == y)
                 keep.append(100 * shared >= 75 * (len(x) + len(y) - shared))
@@ -190,12 +214,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     place = lambda name: sets.select(F.col("node").alias(name), F.col("place").alias(f"at_{name}"))
     pairs = materialised(pairs.join(place("a"), "a").join(place("b"), "b"), "shingle_pairs")
     wanted = pairs.select(F.explode(F.array("at_a", "at_b")).alias("place")).distinct()
-    found = docs.join(wanted, "place", "left_semi").select(text_bytes().alias("text"))
+    found = rows_at(docs, wanted).select(text_bytes().alias("text"))
     # Repeated rows share a place; one of each is enough.
-    found = found.mapInArrow(read, "node long, own binary").groupBy("node").agg(F.first("own").alias("own"))
-    found = materialised(found, "shingle_sets")
-    both = pairs.select("a", "b").join(found.select(F.col("node").alias("a"), F.col("own").alias("first")), "a")
-    both = both.join(found.select(F.col("node").alias("b"), F.col("own").alias("second")), "b")
+    found = found.mapInArrow(read, "node long, text binary").groupBy("node").agg(F.first("text").alias("text"))
+    found = materialised(found, "shingle_texts")
+    both = pairs.select("a", "b").join(found.select(F.col("node").alias("a"), F.col("text").alias("first")), "a")
+    both = both.join(found.select(F.col("node").alias("b"), F.col("text").alias("second")), "b")
     return materialised(both.select("a", "b", "first", "second").mapInArrow(alike, "a long, b long"), "shingle_links")
 
 
@@ -277,7 +301,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 nodes = [node_of(own) if len(own) else None for own in sets]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(doc_ids, pa.int64()), "n_shingles": pa.array(map(len, sets), pa.int64()), "node": pa.array(nodes, pa.int64()),
-                    "rough": pa.array(map(bit_sketch, sets), pa.binary()), "fine": pa.array((bit_sketch(own, 2) for own in sets), pa.binary()),
+                    "rough": pa.array(map(bit_sketch, sets), pa.binary()), "fine": pa.array((bit_sketch(own, 1) for own in sets), pa.binary()),
                     "place": pa.array(places, pa.int64()),
                 })
 

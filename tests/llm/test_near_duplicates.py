@@ -45,3 +45,23 @@ def test_large_groups_of_copies_equal_brute_force(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs).collect()}
     assert found == dict(enumerate(group))
+
+
+def test_texts_are_looked_up_before_they_are_shuffled(spark):
+    docs = spark.range(1000).selectExpr("id * 7 AS place", "string(id) AS text")
+    places = spark.createDataFrame([(7,), (700,), (-3,), (7 + ngram_join.LOOKUP_BUCKETS,)], "place long")
+    found = ngram_join.rows_at(docs, places)
+    assert sorted(map(tuple, found.collect())) == [(7, "1"), (700, "100")]
+    # The list of buckets is broadcast whatever its size, so only rows that match it reach the exact join.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 1
+
+
+def test_keys_of_all_turns_find_the_same_meetings(spark, monkeypatch):
+    # Made up for the test: near copies of one text.
+    words = random.Random(5).sample(WORDS, 90)
+    docs = spark.createDataFrame([(" ".join([*words[:i], "new", *words[i:]]),) for i in range(0, 90, 9)], "text string")
+    found = []
+    for turns in (1, 3):
+        monkeypatch.setattr(ngram_join, "KEY_TURNS", turns)
+        found.append(sorted(map(tuple, ngram_join._meetings(docs).collect())))
+    assert found[0] and found[0] == found[1]
