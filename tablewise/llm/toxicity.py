@@ -30,7 +30,7 @@ SEEN_IN = 5
 BUCKETS = 1 << 18
 
 #: Words that a task remembers the weights of.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 CHUNK_BYTES = 1 << 20
 
