@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,30 @@ def test_batch_skips_blocks_and_stays_exact(spark):
     assert 0 < needed < all_others / 2
 
 
+def test_rarely_visited_blocks_travel_once(spark):
+    vector = F.array(F.lit(1.0), F.lit(1.0)).alias("factors")
+    # 200 requesters visit block 0, and 4 of them each of the blocks 1 to 50.
+    visits = spark.range(400).select((F.col("id") % 200).alias("member_id"), F.lit("F").alias("wanted"), vector,
+                                     F.when(F.col("id") < 200, 0).otherwise(F.col("id") % 50 + 1).cast("long").alias("block"))
+    blocks = spark.range(510).select(F.col("id").alias("profile_id"), F.lit("F").alias("category"), vector, (F.col("id") % 51).alias("block"))
+    dealt, sent = recommend.meetings(visits, blocks, 10)
+    assert dealt.count() == 400
+    assert sent.where("block = 0").count() == 20 * 10 and sent.where("block > 0").count() == 50 * 10
+
+
+def test_tiles_of_a_block_stay_exact(monkeypatch):
+    monkeypatch.setattr(recommend, "TILE_PROFILES", 7)
+    monkeypatch.setattr(recommend, "TILE_REQUESTERS", 3)
+    draw = np.random.default_rng(3)
+    users, items = draw.integers(-3, 4, (20, 3)).astype(float), draw.integers(-3, 4, (90, 3)).astype(float)
+    requesters = pd.DataFrame({"member_id": range(20), "wanted": "F", "factors": [*users]})
+    found = recommend._top_k_block_pair(5)(requesters, pd.DataFrame({"profile_id": range(90), "factors": [*items]}))
+    for member, own in found.groupby("member_id"):
+        scores = items @ users[member]
+        assert own["profile_id"].tolist() == np.lexsort((range(90), -scores))[:5].tolist()
+    assert len(found) == 100
+
+
 def test_ordinary_ratings_meet_no_join(spark):
     rows = [(1, 2, 3.0), (2**40, 2, 4.0), (1, -9, 5.0), (2**31 - 1, 0, 1.0)]
     ratings = spark.createDataFrame(rows, "user_id long, profile_id long, _rating double")
