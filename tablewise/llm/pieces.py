@@ -22,6 +22,9 @@ PIECE = re.compile(rf"[{SPACE}]*[^\W_]+|[{SPACE}]*(?:[^\w{SPACE}]|_)+[^\W_]*|[{S
 #: The same without white space, for vocabularies that drop it.
 BARE_PIECE = re.compile(rf"[^\W_]+|(?:[^\w{SPACE}]|_)+[^\W_]*")
 
+#: A space that does not stand alone between two other signs. In a text without any, each space begins a new piece.
+LOOSE_SPACE = re.compile(r" (?:(?!\S)|(?<!\S ))")
+
 #: Pieces that a task remembers. Further ones are encoded again whenever they occur.
 REMEMBERED = 300_000
 
@@ -52,6 +55,7 @@ class PieceEncoder:
         self.mark = mark[0] if around == [*apart, mark[0], *apart] else None
         self.find = (PIECE if self.mark is None else BARE_PIECE).findall
         self.lowers = self._ids(["A"]) == self._ids(["a"])
+        self.opens = self._opening_tokens() if self.mark is None else None
         self.remembered = remembered
         self.index: dict[str, int] = {}
         self.starts = np.zeros(1, np.int64)
@@ -60,6 +64,44 @@ class PieceEncoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _opening_tokens(self) -> np.ndarray | None:
+        """Whether each token of a byte-level vocabulary begins with a space; None for other vocabularies."""
+        vocabulary = self.tokenizer.get_vocab()
+        if "ByteLevel" not in str(self.tokenizer.pre_tokenizer) or self._ids(["a b"])[0] != [*self._ids(["a"])[0], *self._ids([" b"])[0]]:
+            return None
+        opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        return opens
+
+    def _cut(self, text: str) -> list[str]:
+        """Keys of a text's pieces: a space and the piece, or what follows the space that the piece begins with."""
+        if self.opens is None:
+            return self.find(text)
+        if LOOSE_SPACE.search(text):
+            return [" " + piece for piece in self.find(text)]
+        first, *others = text.split(" ")
+        return [" " + first, *others] if first else others
+
+    def _encoded_keys(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_encoded`, for the keys of :meth:`_cut`; pieces that begin with their only space are encoded together."""
+        if self.opens is None:
+            return self._encoded(keys)
+        apart = np.fromiter((key[0] == " " for key in keys), bool, len(keys))
+        alone = [key[1:] for key in keys if key[0] == " "]
+        spaced = [key for key in keys if key[0] != " "]
+        found = self._ids([" " + " ".join(spaced[i : i + TOGETHER]) for i in range(0, len(spaced), TOGETHER)])
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+        begins = np.append(np.flatnonzero(self.opens[ids]), len(ids))
+        if not alone:
+            return ids, np.diff(begins)
+        others, counts = self._encoded(alone)
+        sizes = np.zeros(len(keys), np.int64)
+        sizes[apart], sizes[~apart] = counts, np.diff(begins)
+        own = np.repeat(apart, sizes)
+        merged = np.empty(len(own), np.uint32)
+        merged[own], merged[~own] = others, ids
+        return merged, sizes
+
     def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in one array, and the number of ids of each.
 
@@ -84,7 +126,7 @@ class PieceEncoder:
                 text = text.lower() if self.lowers else text
             elif self.composes:
                 text = unicodedata.normalize("NFC", text)
-            pieces += self.find(text)
+            pieces += self._cut(text)
             ends.append(len(pieces))
         rows = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
         starts, ids = self.starts, self.ids
@@ -92,7 +134,7 @@ class PieceEncoder:
         if missing.size:
             lost = [pieces[i] for i in missing.tolist()]
             new = {piece: i for i, piece in enumerate(dict.fromkeys(lost), len(starts) - 1)}
-            found, sizes = self._encoded(list(new))
+            found, sizes = self._encoded_keys(list(new))
             ids = np.concatenate([ids, found])
             starts = np.concatenate([starts, starts[-1] + np.cumsum(sizes)])
             rows[missing] = list(map(new.__getitem__, lost))

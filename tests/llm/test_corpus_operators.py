@@ -57,6 +57,17 @@ def test_pieces_equal_whole_texts(name):
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_ordinary_texts_are_cut_at_spaces_alone(monkeypatch):
+    encoder = PieceEncoder(tokenizer_file("byte_bpe_50k.json"))
+    ordinary = ["A word, and\nanother one.", "the cat's 12 hats", "", "é 中文 naïve_x --"]
+    loose = ["two  spaces", " first", "last ", "a \n b", "tab\t x", "  y", " "]
+    for texts in (loose, ordinary + loose):
+        ids, counts = encoder.encode(texts)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(encoder, "find", None)
+    assert encoder.encode(ordinary)[1].tolist() == [len(encoder.tokenizer.encode(t, add_special_tokens=False).ids) for t in ordinary]
+
+
 def test_numbers_survive_packing():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     assert token_files.unpack_numbers(*token_files.pack_numbers(numbers), len(numbers)).tolist() == numbers.tolist()
